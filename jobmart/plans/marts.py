@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from ..functions.levels import NOT_SPECIFIED
 from ..session import new_run_dir
-from .warehouse import Star, star_of_staging
+from .warehouse import STAR_SQL, Star, star_of_staging
 
 
 @dataclass(frozen=True)
@@ -342,3 +342,111 @@ def companies_page_report(spark, base_dir):
 
 def skills_page_report(spark, base_dir):
     return skills_page(_star(spark, base_dir))
+
+
+# Oracle SQL (DuckDB) of the dashboard presets above, over the star of staging.
+
+SOURCE_SHARE_SQL = STAR_SQL + """
+SELECT source, count(*)::BIGINT AS job_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
+FROM fact GROUP BY source"""
+
+JOBS_BY_LEVEL_SQL = STAR_SQL + """
+SELECT coalesce(lvl, 'Not Specified') AS job_level, c AS job_count
+FROM (SELECT job_level AS lvl, count(*)::BIGINT AS c FROM fact WHERE source IN ('board_a') GROUP BY job_level)"""
+
+LEVEL_OPTIONS_SQL = STAR_SQL + """
+SELECT coalesce(f.job_level, 'Not Specified') AS job_level, count(*)::BIGINT AS job_count
+FROM fact f JOIN pairs p ON p.job_id = f.job_id
+WHERE p.skill_name IN ('SQL', 'Python', 'Java') GROUP BY 1"""
+
+JOBS_BY_WORK_MODEL_SQL = STAR_SQL + """
+SELECT work_model, count(*)::BIGINT AS job_count FROM fact
+WHERE city_name IN ('Hà Nội', 'Ha Noi', 'Hồ Chí Minh', 'Ho Chi Minh') AND work_model IS NOT NULL
+GROUP BY work_model"""
+
+SKILLS_TREND_SQL = STAR_SQL + """
+SELECT skill_name, count(*)::BIGINT AS job_count FROM pairs GROUP BY 1
+ORDER BY job_count DESC, skill_name LIMIT 30"""
+
+INDUSTRY_BREAKDOWN_SQL = STAR_SQL + """
+SELECT c.company_industry, count(DISTINCT f.company_name)::BIGINT AS company_count,
+       count(*)::BIGINT AS job_count
+FROM fact f JOIN company_dim c ON c.company_name = f.company_name
+WHERE c.company_industry IS NOT NULL
+  AND f.job_id IN (SELECT job_id FROM pairs WHERE skill_name IN ('AWS', 'Docker'))
+GROUP BY 1 ORDER BY job_count DESC, c.company_industry LIMIT 15"""
+
+EXPORT_JOBS_SQL = STAR_SQL + """
+SELECT job_id, job_title, company_name, city_name, job_level, work_model, salary_raw,
+       experience_years, source, url, created_at FROM fact"""
+
+EXPORT_COMPANIES_SQL = STAR_SQL + """
+SELECT c.company_name, c.company_industry, c.company_size, count(f.job_id)::BIGINT AS job_count
+FROM company_dim c LEFT JOIN fact f ON f.company_name = c.company_name GROUP BY ALL"""
+
+EXPORT_SKILLS_SQL = STAR_SQL + """
+SELECT s.skill_name, count(p.job_id)::BIGINT AS job_count
+FROM skill_dim s LEFT JOIN pairs p ON p.skill_name = s.skill_name GROUP BY 1"""
+
+RECENT_JOBS_SQL = STAR_SQL + """
+SELECT job_id, job_title, company_name, city_name, source, created_at FROM fact
+ORDER BY created_at DESC NULLS LAST, job_id LIMIT 100"""
+
+OVERVIEW_APP_SQL = STAR_SQL + """
+SELECT (SELECT count(*) FROM fact WHERE source IN ('board_a', 'board_b'))::BIGINT AS total_jobs,
+       (SELECT count(*) FROM company_dim)::BIGINT AS total_companies,
+       (SELECT count(*) FROM skill_dim)::BIGINT AS total_skills,
+       (SELECT count(*) FROM city_dim)::BIGINT AS total_locations,
+       (SELECT count(DISTINCT source) FROM fact WHERE source IN ('board_a', 'board_b'))::BIGINT AS total_sources"""
+
+OVERVIEW_API_SQL = STAR_SQL + """
+SELECT (SELECT count(*) FROM fact WHERE source IN ('board_b'))::BIGINT AS total_jobs,
+       (SELECT count(*) FROM company_dim)::BIGINT AS total_companies,
+       (SELECT count(*) FROM skill_dim)::BIGINT AS total_skills,
+       (SELECT count(*) FROM city_dim)::BIGINT AS total_locations"""
+
+TOP_COMPANIES_APP_SQL = STAR_SQL + """
+SELECT c.company_name, c.company_industry, c.company_size, count(*)::BIGINT AS job_count
+FROM fact f JOIN company_dim c ON c.company_name = f.company_name
+WHERE f.source IN ('board_a') GROUP BY ALL ORDER BY job_count DESC, c.company_name LIMIT 10"""
+
+TOP_COMPANIES_API_SQL = STAR_SQL + """
+SELECT company_name, count(*)::BIGINT AS job_count FROM fact
+WHERE company_name IS NOT NULL AND coalesce(job_level, 'Not Specified') IN ('Not Specified', 'Junior')
+GROUP BY 1 ORDER BY job_count DESC, company_name LIMIT 15"""
+
+TOP_LOCATIONS_APP_SQL = STAR_SQL + """
+SELECT city_name, count(DISTINCT job_id)::BIGINT AS job_count FROM fact
+WHERE city_name IS NOT NULL AND job_id IN (SELECT job_id FROM pairs WHERE skill_name IN ('Python', 'Java'))
+GROUP BY 1 ORDER BY job_count DESC, city_name LIMIT 10"""
+
+TOP_LOCATIONS_API_SQL = STAR_SQL + """
+SELECT city_name, count(*)::BIGINT AS job_count FROM fact
+WHERE city_name IS NOT NULL AND source IN ('board_a', 'board_b')
+GROUP BY 1 ORDER BY job_count DESC, city_name LIMIT 10"""
+
+TOP_SKILLS_APP_SQL = STAR_SQL + """
+SELECT p.skill_name, count(*)::BIGINT AS job_count FROM pairs p JOIN fact f ON f.job_id = p.job_id
+WHERE f.city_name IN ('Hà Nội', 'Ha Noi') GROUP BY 1 ORDER BY job_count DESC, p.skill_name LIMIT 20"""
+
+TOP_SKILLS_API_SQL = STAR_SQL + """
+SELECT p.skill_name, count(*)::BIGINT AS job_count FROM pairs p JOIN fact f ON f.job_id = p.job_id
+WHERE f.source IN ('board_b') GROUP BY 1 ORDER BY job_count DESC, p.skill_name LIMIT 20"""
+
+TOP_TITLES_SQL = STAR_SQL + """
+SELECT job_title, count(*)::BIGINT AS job_count FROM fact
+WHERE source IN ('board_a', 'board_b') AND job_title IS NOT NULL AND job_title <> ''
+GROUP BY 1 ORDER BY job_count DESC, job_title LIMIT 15"""
+
+JOBS_BY_SOURCE_SQL = STAR_SQL + """
+SELECT source, count(*)::BIGINT AS job_count FROM fact
+WHERE city_name IN ('Hồ Chí Minh', 'Ho Chi Minh') GROUP BY 1"""
+
+COMPANIES_PAGE_SQL = STAR_SQL + """
+SELECT c.company_name, count(f.job_id)::BIGINT AS job_count
+FROM (SELECT company_name FROM company_dim ORDER BY company_name LIMIT 100) c
+LEFT JOIN fact f ON f.company_name = c.company_name GROUP BY 1"""
+
+SKILLS_PAGE_SQL = STAR_SQL + """
+SELECT skill_name, count(*)::BIGINT AS job_count FROM pairs GROUP BY 1
+ORDER BY job_count DESC, skill_name LIMIT 100"""

@@ -3,16 +3,14 @@ declared-constraint violations, top lists and an overall status, as one report."
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from ..sinks.lake import Lake
 from .staging import STAGING_TABLE
-from .warehouse import (BRIDGE, DIM_COMPANY, DIM_DATE, DIM_LOCATION, DIM_SKILL, FACT, Star,
+from .warehouse import (STAR_SQL, BRIDGE, DIM_COMPANY, DIM_DATE, DIM_LOCATION, DIM_SKILL, FACT, Star,
                         staged_rows, star_of_staging)
 
 COUNTED_TABLES = [STAGING_TABLE, DIM_COMPANY, DIM_LOCATION, DIM_DATE, DIM_SKILL, FACT, BRIDGE]
@@ -198,3 +196,59 @@ def dq_sample(spark, base_dir):
     staging, star = _loaded(spark, base_dir)
     return sample(_tables(staging, star), spark, STAGING_TABLE, 5, "job_id",
                   ["job_id", "source", "url", "company_name"])
+
+
+# Oracle SQL (DuckDB) of the verification queries over the star of staging.
+
+DQ_TABLE_COUNTS_SQL = STAR_SQL + """
+SELECT 'unified_jobs' AS table_name, (SELECT count(*) FROM staged_jobs)::BIGINT AS row_count
+UNION ALL SELECT 'dim_company', (SELECT count(*) FROM company_dim)
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM city_dim)
+UNION ALL SELECT 'dim_date', 1
+UNION ALL SELECT 'dim_skill', (SELECT count(*) FROM skill_dim)
+UNION ALL SELECT 'fact_job_postings', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'fact_job_skills', (SELECT count(*) FROM pairs)"""
+
+DQ_FK_COVERAGE_SQL = STAR_SQL + """
+SELECT count(*)::BIGINT AS total_jobs, count(company_name)::BIGINT AS with_company,
+       count(city_name)::BIGINT AS with_location,
+       (SELECT count(DISTINCT job_id) FROM pairs)::BIGINT AS with_skills,
+       100.0 * count(company_name) / count(*) AS company_pct,
+       100.0 * count(city_name) / count(*) AS location_pct,
+       100.0 * (SELECT count(DISTINCT job_id) FROM pairs) / count(*) AS skills_pct
+FROM fact"""
+
+DQ_CONSTRAINTS_SQL = """
+SELECT 'job_id_null' AS rule, (count(*) - count(job_id))::BIGINT AS violations FROM staged_jobs
+UNION ALL SELECT 'job_id_dup', count(job_id) - count(DISTINCT job_id) FROM staged_jobs
+UNION ALL SELECT 'url_null', count(*) - count(url) FROM staged_jobs
+UNION ALL SELECT 'url_dup', count(url) - count(DISTINCT url) FROM staged_jobs
+UNION ALL SELECT 'source_null', count(*) - count(source) FROM staged_jobs
+UNION ALL SELECT 'company_name_null', 0
+UNION ALL SELECT 'fact_company_fk', 0
+UNION ALL SELECT 'fact_location_fk', 0
+UNION ALL SELECT 'bridge_job_fk', 0"""
+
+DQ_TOP_LISTS_SQL = STAR_SQL + """
+SELECT 'companies' AS list, (row_number() OVER (ORDER BY job_count DESC, name))::INT AS rank, name, job_count
+FROM (SELECT company_name AS name, count(*)::BIGINT AS job_count FROM fact WHERE company_name IS NOT NULL
+      GROUP BY 1 ORDER BY job_count DESC, name LIMIT 5)
+UNION ALL
+SELECT 'locations', (row_number() OVER (ORDER BY job_count DESC, name))::INT, name, job_count
+FROM (SELECT city_name AS name, count(*)::BIGINT AS job_count FROM fact WHERE city_name IS NOT NULL
+      GROUP BY 1 ORDER BY job_count DESC, name LIMIT 5)
+UNION ALL
+SELECT 'skills', (row_number() OVER (ORDER BY job_count DESC, name))::INT, name, job_count
+FROM (SELECT skill_name AS name, count(*)::BIGINT AS job_count FROM pairs
+      GROUP BY 1 ORDER BY job_count DESC, name LIMIT 10)"""
+
+DQ_LOAD_STATUS_SQL = STAR_SQL + """
+SELECT CASE WHEN e = 0 THEN 'SUCCESS' ELSE 'PARTIAL' END AS status, 5 AS tables_checked, e::INT AS empty_tables
+FROM (SELECT (CASE WHEN (SELECT count(*) FROM staged_jobs) = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN (SELECT count(*) FROM fact) = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN (SELECT count(*) FROM company_dim) = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN (SELECT count(*) FROM skill_dim) = 0 THEN 1 ELSE 0 END)
+           + (CASE WHEN (SELECT count(*) FROM pairs) = 0 THEN 1 ELSE 0 END) AS e)"""
+
+DQ_SAMPLE_SQL = """
+SELECT job_id, source, url, company_name FROM staged_jobs ORDER BY job_id LIMIT 5"""

@@ -305,3 +305,32 @@ def reset_all(spark: SparkSession, base_dir: str) -> DataFrame:
     retire_checkpoint(lake)
     drop_collection(lake)
     return reset_warehouse(lake, include_staging=True)
+
+
+# Oracle SQL (DuckDB): the star of staging as common table expressions. Postings
+# are staging rows; the company row of a name comes from its smallest job_id.
+STAR_SQL = """
+WITH fact AS (
+  SELECT job_id, company_name, location_city AS city_name, job_title, job_level, work_model,
+         salary AS salary_raw, experience_years, source, url, created_at
+  FROM staged_jobs),
+pairs AS (
+  SELECT DISTINCT job_id, s AS skill_name
+  FROM (SELECT job_id, unnest(skills) AS s FROM staged_jobs) WHERE s IS NOT NULL),
+company_dim AS (
+  SELECT company_name, a.i AS company_industry, a.s AS company_size, a.u AS company_url
+  FROM (SELECT company_name,
+               arg_min({'i': company_industry, 's': company_size, 'u': company_url}, job_id) AS a
+        FROM staged_jobs WHERE company_name IS NOT NULL GROUP BY company_name)),
+city_dim AS (SELECT DISTINCT city_name FROM fact WHERE city_name IS NOT NULL),
+skill_dim AS (SELECT DISTINCT skill_name FROM pairs)
+"""
+
+WAREHOUSE_LOAD_SQL = STAR_SQL + """
+SELECT job_id, DATE '2026-01-01' AS date_id, job_title, job_level, work_model, salary_raw,
+       experience_years, source, url
+FROM fact"""
+
+DIM_DATE_SQL = """
+SELECT DATE '2026-01-01' AS date_id, 1 AS day, 1 AS month, 1 AS quarter, 2026 AS year,
+       isodow(DATE '2026-01-01') AS day_of_week"""
