@@ -43,6 +43,16 @@ class Staging:
             out = out.unionByName(p)
         return out
 
+    def read_base(self) -> DataFrame | None:
+        """The stored rows from earlier loads only (None when there are none)."""
+        parts = [self.spark.read.parquet(p).select(*STAGING_SCHEMA.names) for p in self.base_paths]
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def job_ids(self) -> DataFrame:
         return self.read().select("job_id")
 

@@ -8,6 +8,8 @@ Parquet, as a bounded table or as a file stream.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
@@ -98,9 +100,22 @@ def read_feed_stream(spark: SparkSession, path: str | None = None, *, fmt: str =
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return from_kafka(reader.load())
-    reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).options(**(options or {}))
+    return stream_files(spark, path, FEED_SCHEMA, fmt=fmt, options=options,
+                        max_files_per_trigger=max_files_per_trigger).select(*FEED_SCHEMA.names)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet",
+                 options: dict[str, str] | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """File stream over a table folder; a single local file is streamed from its
+    folder with a file-name filter."""
+    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
