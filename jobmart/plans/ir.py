@@ -19,7 +19,9 @@ MRR_GOOD = 0.6
 HIT_GOOD, HIT_FAIR = 0.8, 0.7
 
 
-def relevance(contexts: Column = F.col("contexts"), truth: Column = F.col("ground_truth")) -> Column:
+def relevance(contexts: Column | None = None, truth: Column | None = None) -> Column:
+    contexts = F.col("contexts") if contexts is None else contexts
+    truth = F.col("ground_truth") if truth is None else truth
     ctx = F.coalesce(contexts, F.array().cast("array<string>"))
     return F.transform(ctx, lambda c: F.coalesce(c.contains(truth), F.lit(False)))
 

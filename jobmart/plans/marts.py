@@ -36,8 +36,8 @@ class Filters:
         return not self.levels or NOT_SPECIFIED in self.levels
 
 
-def level_label(col=F.col("job_level")):
-    return F.coalesce(col, F.lit(NOT_SPECIFIED))
+def level_label(col=None):
+    return F.coalesce(F.col("job_level") if col is None else col, F.lit(NOT_SPECIFIED))
 
 
 def jobs_with_skills(star: Star, skills: tuple[str, ...]) -> DataFrame:

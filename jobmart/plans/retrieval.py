@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from ..functions.encoders import HashingEncoder, TextEncoder
@@ -178,7 +179,7 @@ def hybrid_rank(resumes: DataFrame, postings: DataFrame, k: int = 5,
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def one_decimal(x: pd.Series) -> pd.Series:
     """Format with one decimal, rounding half to even on the exact binary value."""
     return x.map(lambda v: None if pd.isna(v) else f"{v:.1f}")

@@ -152,11 +152,13 @@ PARSED_COLUMNS = [
 ]
 
 
-def reject_reason(value: Column = F.col("value"), url: Column = F.col("url")) -> Column:
+def reject_reason(value: Column | None = None, url: Column | None = None) -> Column:
     """Why a parsed message cannot become a staging row, or null when it can.
 
     The JSON validity test runs only for messages whose url is missing.
     """
+    value = F.col("value") if value is None else value
+    url = F.col("url") if url is None else url
     return (F.when(url.isNotNull(), F.lit(None).cast("string"))
             .when(value.isNull(), F.lit("null_value"))
             .when(F.try_parse_json(value).isNull(), F.lit("not_json"))
