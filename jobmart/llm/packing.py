@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -56,13 +56,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        # The tokenizer lowers all letters; doing so for A-Z beforehand leaves fewer distinct words.
+        words = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ") for t in texts]
+        new = {w for ws in words for w in ws if w not in self.known}
+        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list({w for ws in words for w in ws})
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+            new = {w for ws in words for w in ws}
+        # A full stop or comma after a letter is a token of its own.
+        ended = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        plain = [w for w in (new - ended) | {w[:-1] for w in ended} | {".", ","} if w not in self.known]
+        found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
+        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended])
         return [b"".join([self.known[w] for w in ws]) for ws in words]
 
 
