@@ -58,24 +58,23 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[str, int]):
         table = two_place_table(ranks)
-        self._places = F.split(F.lit(BREAK.join(table)), BREAK)
-        self._ranks = F.split(F.lit(" ".join(str(ranks.get(p, -1)) for p in table)), " ").cast("array<int>")
+        places = F.split(F.lit(BREAK.join(table)), BREAK)
+        numbers = F.split(F.lit(" ".join(str(ranks.get(p, -1)) for p in table)), " ").cast("array<int>")
+        self.table = F.struct(places.alias("places"), numbers.alias("ranks"))
         pieces = [""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece
-        self._pieces = F.split(F.lit(BREAK.join(pieces)), BREAK)
+        self.pieces = F.split(F.lit(BREAK.join(pieces)), BREAK)
 
-    def rank(self, piece: Column) -> Column:
-        """The piece's rank, null if it has none."""
-        def found(checksum: Column) -> Column:
-            first, second = (checksum % HALF).cast("int"), (checksum / HALF).cast("int") + HALF
-            return F.when(F.get(self._places, first) == piece, F.get(self._ranks, first)).when(
-                F.get(self._places, second) == piece, F.get(self._ranks, second))
 
-        return _let(F.crc32(piece.cast("binary")), found)
+def rank_of(piece: Column, table: Column) -> Column:
+    """The piece's rank in a vocabulary's table, null if it has none."""
+    def found(checksum: Column) -> Column:
+        first, second = (checksum % HALF).cast("int"), (checksum / HALF).cast("int") + HALF
+        return F.when(F.get(table["places"], first) == piece, F.get(table["ranks"], first)).when(
+            F.get(table["places"], second) == piece, F.get(table["ranks"], second))
 
-    def piece(self, token: Column) -> Column:
-        return F.get(self._pieces, token)
+    return _let(F.crc32(piece.cast("binary")), found)
 
 
 def _let(value: Column, body) -> Column:
@@ -83,12 +82,12 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
+def encode_word(word: Column, table: Column) -> Column:
     """Token ids of one word given as a string of bytes."""
 
     def join_best(pieces: Column) -> Column:
         pairs = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda after, i: F.struct(
-            vocabulary.rank(F.concat(F.get(pieces, i), after)).alias("rank"), i.alias("at")))
+            rank_of(F.concat(F.get(pieces, i), after), table).alias("rank"), i.alias("at")))
         best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
         return _let(best, lambda b: F.when(b.isNull(), pieces).otherwise(F.concat(
             F.slice(pieces, F.lit(1), b["at"]), F.array(F.concat(F.get(pieces, b["at"]), F.get(pieces, b["at"] + 1))),
@@ -101,19 +100,21 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
 
     start = F.struct(F.split(word, "").alias("pieces"), (F.length(word) < 2).alias("done"))
     folded = F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda s: s["pieces"])
-    whole = vocabulary.rank(word)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(F.transform(folded, vocabulary.rank))
+    return _let(rank_of(word, table), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(
+        F.transform(folded, lambda piece: rank_of(piece, table))))
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, tokens) per row. A null or empty text has no tokens; repeated rows repeat."""
     split = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
-    def encoded(word: Column) -> Column:
-        return _let(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda b: encode_word(b, vocabulary))
+    def encoded(distinct: Column) -> Column:
+        # The table is bound once, so that the plan holds one copy of it.
+        return _let(vocabulary.table, lambda table: F.transform(distinct, lambda word: _let(
+            F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda b: encode_word(b, table))))
 
     def tokens(words: Column) -> Column:
-        known = _let(F.array_distinct(words), lambda d: F.map_from_arrays(d, F.transform(d, encoded)))
+        known = _let(F.array_distinct(words), lambda d: F.map_from_arrays(d, encoded(d)))
         return _let(known, lambda ids: F.flatten(F.transform(words, lambda w: F.element_at(ids, w))))
 
     return documents.select("doc_id", _let(split, tokens).alias("tokens"))
@@ -121,7 +122,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that the tokens stand for."""
-    return F.encode(F.array_join(F.transform(tokens, vocabulary.piece), ""), "ISO-8859-1")
+    return F.encode(F.array_join(F.transform(tokens, lambda t: F.get(vocabulary.pieces, t)), ""), "ISO-8859-1")
 
 
 def encoded_digests(spark: SparkSession, base_dir: str) -> DataFrame:
