@@ -88,15 +88,6 @@ def dedupe_by_key(rows: DataFrame, key: str = "job_id",
     return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in keep])
 
 
-def anti_join_existing(rows: DataFrame, existing_keys: DataFrame, key: str = "job_id",
-                       small_rows: bool = False) -> DataFrame:
-    """Rows whose key is not in ``existing_keys``.
-
-    With ``small_rows`` (the caller has checked that ``rows`` is bounded, e.g. one
-    micro-batch) the existing keys are first reduced by a semi-join against the
-    broadcast keys of ``rows``, so the large key column is scanned, never shuffled.
-    """
-    existing = existing_keys.select(key)
-    if small_rows:
-        existing = existing.join(F.broadcast(rows.select(key).distinct()), key, "left_semi")
-    return rows.join(existing, key, "left_anti")
+def anti_join_existing(rows: DataFrame, existing_keys: DataFrame, key: str = "job_id") -> DataFrame:
+    """Rows whose key is not in ``existing_keys``."""
+    return rows.join(existing_keys.select(key), key, "left_anti")

@@ -241,18 +241,13 @@ def resource_line(catalogue: str) -> Column:
 def course_lookup(skills: DataFrame, courses: DataFrame, k: int, encoder: TextEncoder,
                   min_rating: float | None = None) -> DataFrame:
     """For each skill name, the k best courses by text similarity (relevance = 1 -
-    cosine distance); with ``min_rating`` the 2k nearest are fetched and filtered."""
+    cosine distance) among those that ``min_rating`` leaves."""
     q = encoder.encode(skills.select("skill_name").where(F.col("skill_name").isNotNull()).distinct(),
                        "skill_name")
-    docs = encoder.encode(courses, "content")
-    fetch = OVERFETCH * k if min_rating is not None else k
-    near = exact_topk(q, docs, fetch, query_key="skill_name", doc_key="course_id")
-    hits = near.join(courses, "course_id")
     if min_rating is not None:
-        hits = rating_filter(hits.withColumn("ratings", F.col("rating")), min_rating).drop("ratings")
-    w = Window.partitionBy("skill_name").orderBy("rank")
-    return hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k) \
-        .withColumn("relevance", 1.0 - F.col("distance"))
+        courses = rating_filter(courses.withColumn("ratings", F.col("rating")), min_rating).drop("ratings")
+    near = exact_topk(q, encoder.encode(courses, "content"), k, query_key="skill_name", doc_key="course_id")
+    return near.join(courses, "course_id").withColumn("relevance", 1.0 - F.col("distance"))
 
 
 def gap_courses(results: DataFrame, online_docs: DataFrame, faculty_docs: DataFrame,

@@ -27,14 +27,11 @@ from ..sources.tables import table_path
 
 TRIGGER_INTERVAL = "10 seconds"
 GENERATION_TABLE = "_stream_generation"
-# A micro-batch up to this many messages is "small": staging keys are first
-# reduced by a broadcast semi-join with the batch keys instead of a shuffle.
-SMALL_BATCH_ROWS = 200_000
 
 
 def checkpoint_path(lake: Lake, name: str = "unify") -> str:
     if lake.exists(GENERATION_TABLE):
-        gen = lake.read(GENERATION_TABLE).agg(F.max("generation")).first()[0]
+        gen = lake.read(GENERATION_TABLE).agg(F.max_by("generation", "at")).first()[0]
     else:
         gen = "g0"
     return lake.path(f"_checkpoints/{name}/{gen}")
@@ -54,8 +51,7 @@ def make_batch_writer(staging: Staging, lake: Lake, level_rule):
             unified, rejected = unify_messages(batch, level_rule)
             seen = lake.read_or_empty(REJECT_TABLE, rejected.schema).select("topic", "partition", "offset")
             lake.append(REJECT_TABLE, rejected.join(seen, ["topic", "partition", "offset"], "left_anti"))
-            small = batch.count() <= SMALL_BATCH_ROWS
-            fresh = anti_join_existing(dedupe_unified(unified), staging.job_ids(), small_rows=small)
+            fresh = anti_join_existing(dedupe_unified(unified), staging.job_ids())
             staging.append(fresh.checkpoint(eager=True))
         finally:
             batch.unpersist()
