@@ -1,134 +1,108 @@
-"""Byte-pair encoding and decoding with DataFrame functions.
-
-A text is split into words by the vocabulary's pattern. Each distinct word of a document
-starts as an array of single bytes, and a fold joins the adjacent pair of lowest rank until
-no pair has one. Bytes are written as the characters U+0000 to U+00FF, so any byte sequence
-is a string. Ranks are a literal hash table of two arrays, as Spark searches a map from its
-start: a piece stands at one of two places that its checksum names. Decoding looks ids up in a literal array and
-joins the pieces. Nothing is shuffled.
+"""Byte-pair encoding and decoding of whole texts.
+
+A text is split into words by the vocabulary's pattern. Each distinct word is encoded once
+while a task remembers it: it starts as single bytes, and the adjacent pair of lowest rank is
+joined until no pair has a rank. Decoding looks ids up in a literal array and joins the
+pieces with DataFrame functions. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import zlib
+import sys
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 
-# The published split pattern, with white space as Unicode has it.
-_SPACE = r"\p{IsWhite_Space}"
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+|"
-                 + _SPACE + r"+(?![^" + _SPACE + r"])|" + _SPACE + "+")
-HALF = 1 << 16
-# Stands between pieces in a literal; no byte is written as this character.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The published split pattern.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+KNOWN_WORDS = 500_000
+BATCH_TEXTS = 64
+# Stands between pieces in a literal; pieces have a character per byte, so none holds it.
 BREAK = "\u0100"
 
 
-def load_ranks(rank_file: str) -> dict[str, int]:
-    """Pieces of a rank file, a character per byte, with their ranks, which are also their ids."""
+def load_ranks(rank_file: str) -> dict[bytes, int]:
+    """Pieces of a rank file with their ranks, which are also their ids."""
     with open(rank_file, "rb") as lines:
-        return {base64.b64decode(a).decode("latin-1"): int(b) for a, b in map(bytes.split, lines)}
-
-
-def two_place_table(pieces) -> list[str]:
-    """A table in which every piece stands at one of the two places its checksum names."""
-    def places(piece: str) -> tuple[int, int]:
-        checksum = zlib.crc32(piece.encode())
-        return checksum % HALF, HALF + checksum // HALF
-
-    table = [""] * (2 * HALF)
-    for piece in pieces:
-        at = places(piece)[0]
-        for _ in range(1000):
-            table[at], piece = piece, table[at]
-            if not piece:
-                break
-            at = sum(places(piece)) - at  # the other place of what stood there
-        else:
-            raise ValueError("too many pieces for the table")
-    return table
-
-
-class Vocabulary:
-    """Literal columns of a rank table; Spark folds them into constants when it plans."""
-
-    def __init__(self, ranks: dict[str, int]):
-        table = two_place_table(ranks)
-        places = F.split(F.lit(BREAK.join(table)), BREAK)
-        numbers = F.split(F.lit(" ".join(str(ranks.get(p, -1)) for p in table)), " ").cast("array<int>")
-        self.table = F.struct(places.alias("places"), numbers.alias("ranks"))
-        pieces = [""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece
-        self.pieces = F.split(F.lit(BREAK.join(pieces)), BREAK)
-
-
-def rank_of(piece: Column, table: Column) -> Column:
-    """The piece's rank in a vocabulary's table, null if it has none."""
-    def found(checksum: Column) -> Column:
-        first, second = (checksum % HALF).cast("int"), (checksum / HALF).cast("int") + HALF
-        return F.when(F.get(table["places"], first) == piece, F.get(table["ranks"], first)).when(
-            F.get(table["places"], second) == piece, F.get(table["ranks"], second))
-
-    return _let(F.crc32(piece.cast("binary")), found)
-
-
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def encode_word(word: Column, table: Column) -> Column:
-    """Token ids of one word given as a string of bytes."""
-
-    def join_best(pieces: Column) -> Column:
-        pairs = F.transform(F.slice(pieces, F.lit(2), F.size(pieces)), lambda after, i: F.struct(
-            rank_of(F.concat(F.get(pieces, i), after), table).alias("rank"), i.alias("at")))
-        best = F.array_min(F.filter(pairs, lambda p: p["rank"].isNotNull()))
-        return _let(best, lambda b: F.when(b.isNull(), pieces).otherwise(F.concat(
-            F.slice(pieces, F.lit(1), b["at"]), F.array(F.concat(F.get(pieces, b["at"]), F.get(pieces, b["at"] + 1))),
-            F.slice(pieces, b["at"] + 3, F.size(pieces)))))
-
-    def step(state: Column, _: Column) -> Column:
-        # A state whose last step joined nothing is final.
-        return F.when(state["done"], state).otherwise(_let(join_best(state["pieces"]), lambda after: F.struct(
-            after.alias("pieces"), (F.size(after) == F.size(state["pieces"])).alias("done"))))
-
-    start = F.struct(F.split(word, "").alias("pieces"), (F.length(word) < 2).alias("done"))
-    folded = F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step, lambda s: s["pieces"])
-    return _let(rank_of(word, table), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(
-        F.transform(folded, lambda piece: rank_of(piece, table))))
-
-
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+
+
+def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word; of pairs with equal rank the first is joined first."""
+    if word in ranks:
+        return [ranks[word]]
+    size = len(word)
+    # A piece is known by its start; ``after`` and ``before`` name the neighbours' starts.
+    after, before = list(range(1, size + 1)), list(range(-1, size))
+    pairs = [(ranks[word[i:i + 2]], i, i + 1, i + 2) for i in range(size - 1) if word[i:i + 2] in ranks]
+    heapify(pairs)
+    while pairs:
+        _, start, middle, end = heappop(pairs)
+        if after[start] != middle or after[middle] != end:
+            continue  # one of the two has been joined to another piece since
+        after[start], after[middle], before[end] = end, -1, start
+        around = [(before[start], start, end)] if start else []
+        if end < size:
+            around.append((start, end, after[end]))
+        for a, b, c in around:
+            if (rank := ranks.get(word[a:c])) is not None:
+                heappush(pairs, (rank, a, b, c))
+    found, at = [], 0
+    while at < size:
+        found.append(ranks[word[at:after[at]]])
+        at = after[at]
+    return found
+
+
+def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, tokens) per row. A null or empty text has no tokens; repeated rows repeat."""
-    split = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
 
-    def encoded(distinct: Column) -> Column:
-        # The table is bound once, so that the plan holds one copy of it.
-        return _let(vocabulary.table, lambda table: F.transform(distinct, lambda word: _let(
-            F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), lambda b: encode_word(b, table))))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import regex
 
-    def tokens(words: Column) -> Column:
-        known = _let(F.array_distinct(words), lambda d: F.map_from_arrays(d, encoded(d)))
-        return _let(known, lambda ids: F.flatten(F.transform(words, lambda w: F.element_at(ids, w))))
+        split, known = regex.compile(SPLIT_PATTERN).findall, {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, BATCH_TEXTS):
+                part, texts = batch.slice(at, BATCH_TEXTS), []
+                for text in part["text"]:
+                    words = split(text.as_py() or "")
+                    if len(known) > KNOWN_WORDS:
+                        known.clear()
+                    for word in set(words).difference(known):
+                        known[word] = np.array(encode_word(word.encode(), ranks), np.int32).tobytes()
+                    texts.append(b"".join([known[word] for word in words]))
+                ends = np.cumsum([0, *(len(t) // 4 for t in texts)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+                yield pa.record_batch([part["doc_id"], tokens], names=["doc_id", "tokens"])
 
-    return documents.select("doc_id", _let(split, tokens).alias("tokens"))
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, tokens array<int>")
 
 
-def decode_tokens(tokens: Column, vocabulary: Vocabulary) -> Column:
+def decode_tokens(tokens: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that the tokens stand for."""
-    return F.encode(F.array_join(F.transform(tokens, lambda t: F.get(vocabulary.pieces, t)), ""), "ISO-8859-1")
+    pieces = [""] * (max(ranks.values()) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.decode("latin-1")
+    literal = F.split(F.lit(BREAK.join(pieces)), BREAK)
+    return F.encode(F.array_join(F.transform(tokens, lambda t: F.get(literal, t)), ""), "ISO-8859-1")
 
 
 def encoded_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and digests of every stored document, encoded and decoded again."""
-    vocabulary = Vocabulary(load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
-    tokens = encode_texts(read_table(spark, base_dir, "documents", ["doc_id", "text"]), vocabulary)
+    ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = encode_texts(read_table(spark, base_dir, "documents", ["doc_id", "text"]), ranks)
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
     return tokens.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                         F.sha2(decode_tokens(F.col("tokens"), vocabulary), 256).alias("decoded_sha256"))
+                         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2(decode_tokens(F.col("tokens"), ranks), 256).alias("decoded_sha256"))

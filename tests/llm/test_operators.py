@@ -36,15 +36,17 @@ def test_license_places(spark):
 def test_byte_pairs_match_the_library(spark):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    known = tiktoken.Encoding("test", pat_str=chat_trees.SPLIT_PATTERN, special_tokens={},
-                              mergeable_ranks={k.encode("latin-1"): v for k, v in ranks.items()})
-    texts = ["Hello world's  worlds\n\n x", "tiếng Việt 12345   …!!", "", None, "😀 a" * 3, "<|endoftext|>"]
-    vocabulary = byte_pairs.Vocabulary(ranks)
-    rows = byte_pairs.encode_texts(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), vocabulary)
-    found = {r["doc_id"]: r for r in rows.select("doc_id", "tokens", byte_pairs.decode_tokens(F.col("tokens"), vocabulary).alias("b")).collect()}
+    known = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+    texts = ["Hello world's  worlds\n\n x", "tiếng Việt 12345   …!!", "", None, "😀 a" * 3, "<|endoftext|>",
+             "ab" * 20_000 + "q" * 999, "\x1c\x85\u3000 \u200b\t", "Hello world's  worlds\n\n x"]
+    rng = np.random.default_rng(3)
+    texts += ["".join(map(chr, rng.integers(97, 110, 400))), "".join(map(chr, rng.integers(1, 0xD7FF, 400)))]
+    rows = byte_pairs.encode_texts(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), ranks)
+    found = {r["doc_id"]: r for r in rows.select("doc_id", "tokens", byte_pairs.decode_tokens(F.col("tokens"), ranks).alias("b")).collect()}
     for i, text in enumerate(texts):
         assert found[i]["tokens"] == known.encode_ordinary(text or "")
         assert bytes(found[i]["b"]).decode() == (text or "")
+    assert byte_pairs.encode_texts(spark.createDataFrame([], DOCS), ranks).count() == 0
 
 
 def test_nearest_equals_brute_force(spark):
