@@ -27,13 +27,19 @@ def cv_skills(arr: Column) -> Column:
     return F.filter(cleaned, lambda s: s != "")
 
 
-def skill_match(cv: Column, posting: Column) -> Column:
-    """struct(match_pct, matched_skills, missing_skills) of posting skills against CV skills."""
+def skill_match(listed: Column, posting: Column) -> Column:
+    """struct(match_pct, matched_skills, missing_skills) of posting skills against a CV's list.
+
+    A CV without a list is not compared: nothing is matched and nothing missing. One whose
+    list holds only blanks misses every posting skill.
+    """
+    cv = cv_skills(listed)
+
     def hit(j):
         return F.exists(cv, lambda r: r.contains(j) | j.contains(r))
     matched = F.filter(posting, hit)
     missing = F.filter(posting, lambda j: ~hit(j))
-    empty = (F.size(cv) == 0) | (F.size(posting) == 0)
+    empty = listed.isNull() | (F.size(listed) == 0) | (F.size(posting) == 0)
     no_list = F.array().cast("array<string>")
     return F.struct(
         F.when(empty, F.lit(0.0)).otherwise(F.size(matched) * 100.0 / F.size(posting)).alias("match_pct"),

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
+from ..sinks.lake import Lake
 from .staging import STAGING_TABLE
 from .warehouse import (STAR_SQL, BRIDGE, DIM_COMPANY, DIM_DATE, DIM_LOCATION, DIM_SKILL, FACT, Star,
-                        staged_rows, star_of_staging)
+                        build_star, staged_rows, write_star)
 
 COUNTED_TABLES = [STAGING_TABLE, DIM_COMPANY, DIM_LOCATION, DIM_DATE, DIM_SKILL, FACT, BRIDGE]
 STATUS_TABLES = [STAGING_TABLE, FACT, DIM_COMPANY, DIM_SKILL, BRIDGE]
@@ -160,7 +161,9 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
 # ---- entry points over the stored tables -------------------------------------------------
 
 def _loaded(spark, base_dir):
-    return staged_rows(spark, base_dir), star_of_staging(spark, base_dir)
+    """Staging and the star as a load has written it."""
+    staging = staged_rows(spark, base_dir)
+    return staging, write_star(Lake(spark, new_run_dir(spark, "verified-star")), build_star(staging))
 
 
 def dq_table_counts(spark, base_dir):
@@ -169,7 +172,7 @@ def dq_table_counts(spark, base_dir):
 
 
 def dq_fk_coverage(spark, base_dir):
-    return fk_coverage(star_of_staging(spark, base_dir))
+    return fk_coverage(_loaded(spark, base_dir)[1])
 
 
 def dq_constraints(spark, base_dir):
@@ -178,7 +181,7 @@ def dq_constraints(spark, base_dir):
 
 
 def dq_top_lists(spark, base_dir):
-    return top_lists(star_of_staging(spark, base_dir))
+    return top_lists(_loaded(spark, base_dir)[1])
 
 
 def dq_load_status(spark, base_dir):

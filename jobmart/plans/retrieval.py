@@ -2,7 +2,7 @@
 hybrid ranking, course lookup for missing skills, and the display texts.
 
 Collections are tables of (document, metadata, embedding). Searches are joins of
-a query set with a collection through ``exact_topk`` (or ``approx_topk``), so a
+a query set with a collection through ``exact_topk``, so a
 batch of CVs is answered in one distributed job.
 """
 
@@ -18,8 +18,8 @@ from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from ..functions.encoders import HashingEncoder, TextEncoder
-from ..operators.skills import cv_skills, posting_skills, skill_match
-from ..operators.topk import COSINE, L2, exact_topk
+from ..operators.skills import posting_skills, skill_match
+from ..operators.topk import COSINE, L2, approx_topk, exact_topk
 from ..session import new_run_dir
 from ..sinks.lake import Lake
 from ..sources.tables import read_table
@@ -34,6 +34,7 @@ VECTOR_WEIGHT, SKILL_WEIGHT = 0.6, 0.4
 OVERFETCH = 2
 MIN_SKILL_MATCH = 10.0
 MIN_RATING = 4.0
+# Courses are stored in files of at most this many rows.
 WRITE_BATCH = 100
 
 # Pandas UDF bodies below run in Python workers; ship them by value.
@@ -128,14 +129,17 @@ def rating_filter(courses: DataFrame, min_rating: float = MIN_RATING) -> DataFra
     return courses.where(v.isNull() | (v >= min_rating))
 
 
-def store_collection(lake: Lake, name: str, docs: DataFrame, key: str) -> DataFrame:
-    """Write documents into a collection; re-ingesting a key replaces its document."""
+def store_collection(lake: Lake, name: str, docs: DataFrame, key: str, file_rows: int = 0) -> DataFrame:
+    """Write documents into a collection; re-ingesting a key replaces its document.
+
+    ``file_rows`` limits the rows of a file; 0 leaves it to the writer.
+    """
     table = COLLECTION_TABLES.get(name, name)
     if lake.exists(table):
         kept = lake.read(table).join(docs.select(key), key, "left_anti")
         lake.replace(table, kept.unionByName(docs))
     else:
-        docs.write.option("maxRecordsPerFile", WRITE_BATCH).mode("overwrite").parquet(lake.path(table))
+        docs.write.option("maxRecordsPerFile", file_rows).mode("overwrite").parquet(lake.path(table))
     return lake.read(table)
 
 
@@ -157,7 +161,7 @@ def match_candidates(resumes: DataFrame, postings: DataFrame, k: int) -> DataFra
     near = nearest_postings(resumes, postings, k)
     cand = near.join(resumes.select("resume_id", "hard_skills"), "resume_id") \
         .join(postings.select("doc_id", "title", "url", "content", "skills"), "doc_id")
-    sm = skill_match(cv_skills(F.col("hard_skills")), posting_skills(F.col("skills")))
+    sm = skill_match(F.col("hard_skills"), posting_skills(F.col("skills")))
     return cand.withColumn("sm", sm)
 
 
@@ -273,6 +277,26 @@ def gap_courses(results: DataFrame, online_docs: DataFrame, faculty_docs: DataFr
         .otherwise(F.col("learning_resources")).alias("learning_resources"))
 
 
+def skills_to_learn(candidates: DataFrame, online: DataFrame, faculty: DataFrame) -> DataFrame:
+    """Each resume's missing skills, those that most of its postings ask for first, with courses.
+
+    The online course is the best rated one that teaches the skill (courses without a numeric
+    rating last), the faculty course the one with the smallest id; null without any.
+    """
+    missing = candidates.select("resume_id", F.explode(F.array_distinct("sm.missing_skills")).alias("skill"))
+    wanted = missing.groupBy("resume_id", "skill").agg(F.count(F.lit(1)).alias("postings"))
+    first = Window.partitionBy("resume_id").orderBy(F.col("postings").desc(), "skill")
+    rating = rating_value(F.col("ratings"))
+    best = rating_filter(online).select(
+        F.struct(rating.isNull().alias("unrated"), (-rating).alias("order"), "course_id").alias("c"),
+        F.explode(F.array_distinct(posting_skills(F.col("skills")))).alias("skill")).groupBy("skill").agg(
+        F.min("c")["course_id"].alias("online_course_id"))
+    taught = faculty.select("course_id", F.explode(posting_skills(F.col("hard_skills"))).alias("skill")).groupBy(
+        "skill").agg(F.min("course_id").alias("faculty_course_id"))
+    return wanted.withColumn("rank", F.row_number().over(first).cast("int")).join(best, "skill", "left").join(
+        taught, "skill", "left").select("resume_id", "rank", "skill", "postings", "online_course_id", "faculty_course_id")
+
+
 # ---- entry points over the stored tables -------------------------------------------------
 
 def _resumes(spark, base_dir):
@@ -293,6 +317,12 @@ def vector_topk_l2(spark, base_dir):
                             _vectors(spark, base_dir).select("doc_id", "embedding"), 3, metric=L2)
 
 
+def approx_vector_topk(spark, base_dir):
+    """About the three nearest postings of every resume, from the lists nearest to it."""
+    return approx_topk(_resumes(spark, base_dir).select("resume_id", "embedding"),
+                       _vectors(spark, base_dir).select("doc_id", "embedding"), 3, query_key="resume_id", doc_key="doc_id")
+
+
 def filtered_vector_search(spark, base_dir):
     docs = _vectors(spark, base_dir).where(F.col("platform") == "board_b")
     near = nearest_postings(_resumes(spark, base_dir).select("resume_id", "embedding"),
@@ -308,6 +338,12 @@ def skill_match_report(spark, base_dir):
                        F.col("sm.missing_skills").alias("missing_skills"))
 
 
+def learning_path(spark, base_dir):
+    """What each resume should learn for its ten nearest postings, and where."""
+    return skills_to_learn(match_candidates(_resumes(spark, base_dir), _vectors(spark, base_dir), 10),
+                           read_table(spark, base_dir, "courses_online"), read_table(spark, base_dir, "courses_faculty"))
+
+
 def match_resume_jobs(spark, base_dir):
     return hybrid_rank(_resumes(spark, base_dir), _vectors(spark, base_dir)).select(
         "resume_id", "rank", "doc_id", "title", "vector_match", "skill_match", "hybrid_score",
@@ -343,13 +379,13 @@ def index_courses(spark, base_dir, encoder: TextEncoder | None = None):
     encoder = encoder or HashingEncoder()
     lake = Lake(spark, new_run_dir(spark, "index-courses"))
     docs = encoder.encode(online_course_documents(read_table(spark, base_dir, "courses_online")), "content")
-    return store_collection(lake, ONLINE_COURSES, docs, "course_id")
+    return store_collection(lake, ONLINE_COURSES, docs, "course_id", WRITE_BATCH)
 
 
 def index_faculty_courses(spark, base_dir):
     lake = Lake(spark, new_run_dir(spark, "index-faculty"))
     docs = faculty_course_documents(read_table(spark, base_dir, "courses_faculty"))
-    return store_collection(lake, FACULTY_COURSES, docs, "course_id")
+    return store_collection(lake, FACULTY_COURSES, docs, "course_id", WRITE_BATCH)
 
 
 def course_rating_filter(spark, base_dir):
@@ -441,7 +477,7 @@ cand AS (
                                     lambda s: lower(trim(s))), lambda s: s <> '') AS cv,
          list_filter(list_transform(string_split(v.skills, ','), lambda s: lower(trim(s))),
                      lambda s: s <> '') AS jd,
-         r.hard_skills
+         r.hard_skills, coalesce(len(r.hard_skills), 0) = 0 AS unlisted
   FROM near n JOIN resumes r ON r.resume_id = n.resume_id JOIN job_vectors v ON v.doc_id = n.doc_id),
 matched AS (
   SELECT *, list_filter(jd, lambda j: len(list_filter(cv, lambda c: contains(c, j) OR contains(j, c))) > 0) AS m,
@@ -449,9 +485,9 @@ matched AS (
   FROM cand),
 scored AS (
   SELECT resume_id, doc_id, rank, distance, title, hard_skills,
-         CASE WHEN len(cv) = 0 OR len(jd) = 0 THEN 0.0 ELSE 100.0 * len(m) / len(jd) END AS match_pct,
-         CASE WHEN len(cv) = 0 OR len(jd) = 0 THEN []::VARCHAR[] ELSE m END AS matched_skills,
-         CASE WHEN len(cv) = 0 OR len(jd) = 0 THEN []::VARCHAR[] ELSE x END AS missing_skills
+         CASE WHEN unlisted OR len(jd) = 0 THEN 0.0 ELSE 100.0 * len(m) / len(jd) END AS match_pct,
+         CASE WHEN unlisted OR len(jd) = 0 THEN []::VARCHAR[] ELSE m END AS matched_skills,
+         CASE WHEN unlisted OR len(jd) = 0 THEN []::VARCHAR[] ELSE x END AS missing_skills
   FROM matched)
 """
 SKILL_MATCH_SQL = _CANDIDATES_SQL + "SELECT resume_id, doc_id, match_pct, matched_skills, missing_skills FROM scored"

@@ -18,9 +18,9 @@ from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, Stri
                                StructField, StructType, TimestampType)
 
 from ..functions.levels import level_label_v3
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sinks.lake import Lake
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table
 from .staging import STAGING_SCHEMA, STAGING_TABLE, Staging
 
 DEFAULT_LOAD_DATE = dt.date(2026, 1, 1)
@@ -185,19 +185,26 @@ def _check_unique_keys(df: DataFrame, key: str, name: str) -> None:
 
 
 def write_star(lake: Lake, star: Star) -> Star:
-    """Write every table (dimensions first, fact partitioned by date_id)."""
+    """Write every table (dimensions first, fact partitioned by date_id).
+
+    A dimension in which two names share a key fails before its table is touched.
+    """
     for name, key in ((DIM_COMPANY, "company_id"), (DIM_LOCATION, "location_id"),
                       (DIM_SKILL, "skill_id"), (DIM_DATE, "date_id")):
-        lake.replace(name, star.tables()[name])
-        _check_unique_keys(lake.read(name), key, name)
+        members = stored(star.tables()[name], name)
+        _check_unique_keys(members, key, name)
+        members.write.mode("overwrite").parquet(lake.path(name))
     lake.replace(FACT, star.fact, partition_by=["date_id"])
     lake.replace(BRIDGE, star.bridge)
     return read_star(lake)
 
 
 def load_warehouse(lake: Lake, rows: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE) -> Star:
-    """One idempotent load of unified rows into the star stored in ``lake``."""
-    return write_star(lake, build_star(rows, load_date, read_star(lake)))
+    """One idempotent load of unified rows into the star stored in ``lake``.
+
+    Rows are stored once, as each table of the star reads them.
+    """
+    return write_star(lake, build_star(stored(rows, "load-rows"), load_date, read_star(lake)))
 
 
 def rewrite_levels(df: DataFrame) -> DataFrame:
@@ -205,6 +212,14 @@ def rewrite_levels(df: DataFrame) -> DataFrame:
     return df.withColumn("job_level", level_label_v3("job_level", "job_title"))
 
 
+def fix_staging_levels(staging: Staging) -> DataFrame:
+    """Rewrite the levels of a staging table in place; the other columns stay."""
+    if staging.base_paths:
+        raise ValueError("staging rows in read-only tables can't be rewritten")
+    staging.lake.replace(STAGING_TABLE, rewrite_levels(staging.read()))
+    return staging.read()
+
+
 def reset_warehouse(lake: Lake, include_staging: bool = True) -> DataFrame:
     """Empty every star table (and staging), keeping schemas; report rows after."""
     names = list(RESET_ORDER) + ([STAGING_TABLE] if include_staging else [])
@@ -258,7 +273,7 @@ def _second_load(spark: SparkSession, base_dir: str) -> tuple[Star, Star]:
     from .ingest import _feed, dedupe_unified, unify_messages
     first = star_of_staging(spark, base_dir)
     unified, _ = unify_messages(_feed(spark, base_dir))
-    second = build_star(dedupe_unified(unified), SECOND_LOAD_DATE, first)
+    second = build_star(stored(dedupe_unified(unified), "load-rows"), SECOND_LOAD_DATE, first)
     return first, second
 
 
@@ -279,11 +294,10 @@ def bridge_insert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def level_fix_staging(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rewrite staging's level column with the seven-class rules."""
+    """Rewrite the level column of a staging table that holds the stored rows."""
     lake = Lake(spark, new_run_dir(spark, "level-fix-staging"))
-    staging = Staging(lake, (table_path(base_dir, "staged_jobs"),))
-    lake.replace(STAGING_TABLE, rewrite_levels(staging.read()))
-    return lake.read(STAGING_TABLE).select("job_id", "job_level")
+    lake.append(STAGING_TABLE, staged_rows(spark, base_dir).select(*STAGING_SCHEMA.names))
+    return fix_staging_levels(Staging(lake)).select("job_id", "job_level")
 
 
 def level_fix_fact(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here is designed for: adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes, and splits skewed join partitions.
@@ -32,8 +32,8 @@ def build_session(master: str | None = None, app_name: str = "jobmart",
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by driver and executors, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names a distributed file system folder. When it is
-    unset (a local test session) a private folder is created and registered as the
+    On a cluster this setting names a distributed file system folder and must be set. In
+    a local session a private folder is created when it is unset, and registered as the
     checkpoint folder, so that ``DataFrame.checkpoint`` works as well.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -44,6 +44,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     local = tempfile.mkdtemp(prefix="jobmart-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -52,3 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/jobmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder and read back, so later steps don't compute it again."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

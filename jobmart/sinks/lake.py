@@ -9,6 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ..session import stored
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -41,10 +43,10 @@ class Lake:
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Overwrite a table with ``df``, which may read the same table.
 
-        When the table exists, the new content is checkpointed first (into
-        ``spark.checkpoint.dir``) so the overwrite never reads the files it deletes.
+        When the table exists, the new content is stored elsewhere first, so the
+        overwrite never reads the files it deletes.
         """
-        frozen = df.checkpoint(eager=True) if self.exists(name) else df
+        frozen = stored(df, name) if self.exists(name) else df
         writer = frozen.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

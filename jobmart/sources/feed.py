@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
+from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
 BOARD_A = "board_a"
@@ -53,6 +53,12 @@ FEED_SCHEMA = StructType([
 ])
 
 COORDINATES = ["topic", "partition", "offset"]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _before_mark(value: Column, mark: str, element: DataType) -> Column:
+    """The array of a JSON value and ``mark``; of another size if the text isn't exactly one value."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f",{mark}]")), ArrayType(element), STRICT_JSON)
 
 
 def _union_fields() -> list[tuple[str, object]]:
@@ -128,9 +134,10 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     another JSON value gets that value's JSON text, and a value that is not a JSON
     object gives all fields null. Only the topic's own schema is parsed per row.
     """
-    a = F.when(F.col("topic") == BOARD_A, F.from_json("value", BOARD_A_SCHEMA))
-    b = F.when(F.col("topic") == BOARD_B, F.from_json("value", BOARD_B_SCHEMA))
-    staged = feed.select("*", a.alias("_a"), b.alias("_b"))
+    a = F.when(F.col("topic") == BOARD_A, _before_mark(F.col("value"), "{}", BOARD_A_SCHEMA))
+    b = F.when(F.col("topic") == BOARD_B, _before_mark(F.col("value"), "{}", BOARD_B_SCHEMA))
+    staged = feed.select("*", a.alias("_a"), b.alias("_b")).withColumns(
+        {c: F.when(F.size(c) == 2, F.get(c, F.lit(0))) for c in ("_a", "_b")})
     a_names = set(BOARD_A_SCHEMA.names)
     b_names = set(BOARD_B_SCHEMA.names)
     cols: list[Column] = []
@@ -161,7 +168,7 @@ def reject_reason(value: Column | None = None, url: Column | None = None) -> Col
     url = F.col("url") if url is None else url
     return (F.when(url.isNotNull(), F.lit(None).cast("string"))
             .when(value.isNull(), F.lit("null_value"))
-            .when(F.try_parse_json(value).isNull(), F.lit("not_json"))
+            .when(F.coalesce(F.size(_before_mark(value, "0", StringType())), F.lit(0)) != 2, F.lit("not_json"))
             .when(~value.rlike(r"^[ \t\r\n]*\{"), F.lit("not_object"))
             .otherwise(F.lit("missing_url")))
 

@@ -4,13 +4,14 @@ with the same content key lies in the hour before it (event time).
 
 State per key is the time of the last processed request; it expires by an
 event-time timeout one hour later. Requests may arrive up to ten minutes out of
-order (the watermark delay).
+order (the watermark delay); Spark drops those that come later than that.
 """
 
 from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from ..sources.feed import stream_files
 from ..sources.tables import table_path
 
 TTL_SECONDS = 3600
+TTL_MICROS = TTL_SECONDS * 1_000_000
 LATENESS = "10 minutes"
 PREFIX_CHARS = 500
 
@@ -35,21 +37,25 @@ def cache_key(resume: Column, jd: Column) -> Column:
 
 
 def _first_per_ttl(key, frames, state):
+    last = state.get[0] if state.exists else None
     if state.hasTimedOut:
         state.remove()
         return
-    last = state.get[0] if state.exists else None
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["received_at", "request_id"])
-    keep = []
-    for rid, ts in zip(pdf["request_id"], pdf["received_at"]):
-        ms = int(pd.Timestamp(ts).value // 1_000_000)
-        if last is None or ms - last >= TTL_SECONDS * 1000:
-            keep.append(rid)
-            last = ms
-    state.update((last,))
-    state.setTimeoutTimestamp(last + TTL_SECONDS * 1000)
-    out = pdf[pdf["request_id"].isin(keep)]
-    yield pd.DataFrame({"request_id": out["request_id"], "cache_key": key[0], "received_at": out["received_at"]})
+    # Only ids and times of a key's requests are held, as they must be put in order.
+    parts = [(f["request_id"].to_numpy(), f["received_at"].to_numpy("datetime64[us]").astype("int64")) for f in frames]
+    ids, times = (np.concatenate(column) for column in zip(*parts))
+    order, keep, at = np.lexsort((ids, times)), [], 0
+    ids, times = ids[order], times[order]
+    last = None if last is None else last * 1000
+    while at < len(times):
+        if last is not None and times[at] - last < TTL_MICROS:
+            at = max(at + 1, np.searchsorted(times, last + TTL_MICROS))
+            continue
+        keep.append(at)
+        last = int(times[at])
+    state.update((last // 1000,))
+    state.setTimeoutTimestamp(max(last // 1000 + TTL_SECONDS * 1000, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame({"request_id": ids[keep], "cache_key": key[0], "received_at": times[keep].astype("datetime64[us]")})
 
 
 def processed_requests(requests: DataFrame) -> DataFrame:

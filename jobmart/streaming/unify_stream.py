@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.unify import anti_join_existing
 from ..plans.ingest import REJECT_TABLE, dedupe_unified, unify_messages
 from ..plans.staging import STAGING_SCHEMA, STAGING_TABLE, Staging
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from ..sinks.lake import Lake
 from ..sources.feed import read_feed_stream
 from ..sources.tables import table_path
@@ -79,14 +79,15 @@ def live_source_counts(spark: SparkSession, staging: Staging, lake: Lake,
     (each job is appended once, so counting rows counts jobs); stored staging rows
     are counted once as the starting point."""
     base = staging.read_base()
+    if base is not None:
+        base = stored(base.groupBy("source").agg(F.count_distinct("job_id").alias("job_count")), "base-counts")
     appended = spark.readStream.schema(STAGING_SCHEMA).parquet(lake.path(STAGING_TABLE))
     counts = appended.groupBy("source").agg(F.count(F.lit(1)).alias("job_count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         total = batch
         if base is not None:
-            stored = base.groupBy("source").agg(F.count_distinct("job_id").alias("job_count"))
-            total = stored.unionByName(batch).groupBy("source").agg(F.sum("job_count").cast("long").alias("job_count"))
+            total = base.unionByName(batch).groupBy("source").agg(F.sum("job_count").cast("long").alias("job_count"))
         lake.replace("live_source_counts", total)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish) \
