@@ -43,10 +43,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of every word; words stand between ASCII white space, A-Z count as a-z."""
-    data = np.frombuffer(text.encode("utf-8", "replace").lower() + b" ", np.uint8)
-    inside = ~_SPACE[data]
+def run_hashes(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of the bytes marked ``inside``; the last byte must stand outside."""
     starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
     if not len(starts):
         return np.zeros(0, np.uint64)
@@ -55,6 +53,12 @@ def word_hashes(text: str) -> np.ndarray:
     return mix(np.add.reduceat(values, starts))
 
 
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash of every word; words stand between ASCII white space, A-Z count as a-z."""
+    data = np.frombuffer(text.encode("utf-8", "replace").lower() + b" ", np.uint8)
+    return run_hashes(data, ~_SPACE[data])
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; a shorter text is one shingle."""
     hashes = word_hashes(text or "")

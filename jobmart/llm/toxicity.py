@@ -1,10 +1,10 @@
 """Toxic text by compression distance.
 
-Two dictionaries are built from labelled documents: word stems that mark toxic ones and
-stems that mark ordinary ones. A text becomes a stream of 16-byte stem codes, cut into
-windows. A code without a match costs its full length, so a window is shorter under the
-toxic dictionary exactly if it holds toxic stems. The differences
-of all windows are calibrated to a score.
+Two dictionaries are built from labelled documents: words that mark toxic ones and words
+that mark ordinary ones. A text becomes a stream of 16-byte codes, one for each whole word,
+cut into windows. A code without a match costs its full length, so a window is shorter under
+the toxic dictionary exactly if it holds toxic words, and words that only begin like them
+don't count. The differences of all windows are calibrated to a score.
 """
 
 from __future__ import annotations
@@ -21,28 +21,20 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .compression import Logistic, held_out, labelled_sample, score_column, sizer
+from .near_copies import run_hashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STEM_BYTES = 5
 WINDOW_WORDS = 32
 THRESHOLD = 0.7
 # Letters, digits and bytes of characters beyond ASCII make up words.
 _IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
-def stem_codes(text: str) -> np.ndarray:
-    """A 64-bit code for the first bytes of every word, upper and lower case alike."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace") + b" " * 8, np.uint8)
-    inside = _IN_WORD[data]
-    starts = np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
-    ends = np.flatnonzero(inside & ~np.r_[inside[1:], False]) + 1
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    heads = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].copy().view("<u8").ravel()
-    heads &= (np.uint64(1) << (np.minimum(ends - starts, STEM_BYTES).astype(np.uint64) * np.uint64(8))) - np.uint64(1)
-    codes = heads * np.uint64(0x9E3779B97F4A7C15)
-    return (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+def word_codes(text: str) -> np.ndarray:
+    """A 64-bit code for every whole word, upper and lower case alike."""
+    data = np.frombuffer(text.lower().encode("utf-8", "replace") + b" ", np.uint8)
+    return run_hashes(data, _IN_WORD[data])
 
 
 def _wide(codes: np.ndarray) -> bytes:
@@ -50,25 +42,25 @@ def _wide(codes: np.ndarray) -> bytes:
     return np.stack([codes, second], axis=1).tobytes()
 
 
-def marking_stems(own: list[np.ndarray], other: list[np.ndarray], least_ratio: float = 4.0, most: int = 256) -> np.ndarray:
-    """Stems far more frequent in ``own`` than in ``other`` documents, the surest last.
+def marking_words(own: list[np.ndarray], other: list[np.ndarray], least_ratio: float = 4.0, most: int = 256) -> np.ndarray:
+    """Words far more frequent in ``own`` than in ``other`` documents, the surest last.
 
     The ratio of document shares must reach ``least_ratio`` after moving both counts by two
-    standard errors against the stem.
+    standard errors against the word.
     """
     def counts(documents):
         return np.unique(np.concatenate([np.unique(c) for c in documents] or [np.zeros(0, np.uint64)]), return_counts=True)
 
-    stems, n = counts(own)
+    words, n = counts(own)
     others, m = counts(other)
-    if not len(stems):
-        return stems
-    at = np.minimum(np.searchsorted(others, stems), max(len(others) - 1, 0))
-    met = np.where(others[at] == stems, m[at], 0) if len(others) else np.zeros(len(stems))
+    if not len(words):
+        return words
+    at = np.minimum(np.searchsorted(others, words), max(len(others) - 1, 0))
+    met = np.where(others[at] == words, m[at], 0) if len(others) else np.zeros(len(words))
     low, high = (n - 1.3 * np.sqrt(n)) / len(own), (met + 1.3 * np.sqrt(met) + 1) / (len(other) + 1)
     ratio = low / high
     order = np.argsort(ratio, kind="stable")
-    return stems[order[ratio[order] >= least_ratio]][-most:]
+    return words[order[ratio[order] >= least_ratio]][-most:]
 
 
 @dataclass(frozen=True)
@@ -89,7 +81,7 @@ def measurer(toxic: bytes, ordinary: bytes):
     width = WINDOW_WORDS * 16
 
     def measure(text: str) -> tuple[float, float, float]:
-        stream = _wide(stem_codes(text))
+        stream = _wide(word_codes(text))
         windows = [stream[i:i + width] for i in range(0, len(stream), width)] or [b""]
         gains = [len(as_ordinary.compress(w)) - len(as_toxic.compress(w)) for w in windows]
         return max(gains), math.log1p(max(sum(gains), 0)), sum(gains) / len(gains)
@@ -106,10 +98,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows_per_class: int
     y = sample["label"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         return ToxicityModel(bytes(16), bytes(16), Logistic(np.zeros(3), np.ones(3), np.array([0.0, 0.0, 0.0, -30.0])))
-    codes = [stem_codes(t) for t in sample["text"]]
+    codes = [word_codes(t) for t in sample["text"]]
     toxic, ordinary = ([c for c, label in zip(codes, y) if label == k] for k in (1, 0))
     filler = np.zeros(1, np.uint64)
-    dictionaries = [_wide(np.r_[filler, marking_stems(a, b)]) for a, b in ((toxic, ordinary), (ordinary, toxic))]
+    dictionaries = [_wide(np.r_[filler, marking_words(a, b)]) for a, b in ((toxic, ordinary), (ordinary, toxic))]
     measure = measurer(*dictionaries)
     sizes = np.array([measure(t) for t in sample["text"]], dtype=float)
     return ToxicityModel(*dictionaries, Logistic.fit(sizes, y, sample["weight"].to_numpy()))

@@ -144,3 +144,15 @@ def test_classifier_without_labels(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "a", "x")], DOCS)
     model = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert [round(r["score"], 6) for r in toxicity.score_toxicity(docs, model).collect()] == [0, 0]
+
+
+def test_toxicity_reads_whole_words(spark):
+    # Made-up sentences: half of them carry a word that marks them as toxic.
+    ordinary = [(i, f"the plan of group {i} is ready", "x") for i in range(40)]
+    toxic = [(i, f"the worthless plan of group {i} is ready", "x") for i in range(40, 80)]
+    docs = spark.createDataFrame(ordinary + toxic, DOCS)
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") >= 40).cast("int").alias("toxic")))
+    texts = ["a plan", "a worthy plan worth a try", "a Worthless plan"]
+    rows = toxicity.score_toxicity(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), model)
+    plain, worthy, worthless = [r["score"] for r in rows.orderBy("doc_id").collect()]
+    assert worthy == plain < toxicity.THRESHOLD <= worthless
