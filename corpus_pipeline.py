@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobmart.llm import quality, toxicity
 from jobmart.llm.compression import score_column
-from jobmart.llm.near_copies import near_copies
+from jobmart.llm.near_copies import near_copies_by_row, with_row_ids
 from jobmart.llm.packing import pack_documents
 from jobmart.session import new_run_dir
 from jobmart.sources.tables import read_table
@@ -31,13 +31,10 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; of rows with equal doc_id one stays.
-
-    Documents without an id can't be told apart and stay.
-    """
-    copies = near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    """One row of each group of near copies; rows are told apart even if they share a doc_id or have none."""
+    rows = with_row_ids(docs)
+    copies = near_copies_by_row(rows).where(~F.col("kept")).select("row_id")
+    return rows.join(copies, "row_id", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COORDINATES = 24
 MATCHES = 10
-SKETCHES = "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"
+SKETCHES = "row_id long, doc_id long, n_shingles long, print_a long, print_b long, keys array<long>"
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -78,7 +78,7 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for row_id, doc_id, text in zip(batch["row_id"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                 own = shingle_set(text.as_py(), words)
                 if len(own):
                     least = mix(own[:, None] * factors).min(axis=0)
@@ -86,12 +86,12 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
                     prints = [int(np.add.reduce(mix(own + np.uint64(s))).astype(np.int64)) for s in (1, 2)]
                 else:
                     keys, prints = [], [0, 0]
-                rows.append((doc_id, len(own), *prints, keys))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)],
-                                  names=["doc_id", "n_shingles", "print_a", "print_b", "keys"])
+                rows.append((row_id, doc_id, len(own), *prints, keys))
+            kinds = (*[pa.int64()] * 5, pa.list_(pa.int64()))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
+                                  names=["row_id", "doc_id", "n_shingles", "print_a", "print_b", "keys"])
 
-    return documents.select("doc_id", "text").mapInArrow(read, SKETCHES)
+    return documents.select("row_id", "doc_id", "text").mapInArrow(read, SKETCHES)
 
 
 def in_tiles(rows: DataFrame, group: str, size: Column, row_id: str, block_rows: int) -> DataFrame:
@@ -103,15 +103,15 @@ def in_tiles(rows: DataFrame, group: str, size: Column, row_id: str, block_rows:
 
 
 def _posted(sketches: DataFrame) -> DataFrame:
-    """(key, size, doc_id, keys): each document under its rarest shared keys."""
-    one = sketches.select("doc_id", F.explode("keys").alias("key"))
+    """(key, size, row_id, keys): each document under its rarest shared keys."""
+    one = sketches.select("row_id", F.explode("keys").alias("key"))
     shared = one.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    rare = one.join(shared, "key").groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("size", "key"))).alias("lists"))
+    rare = one.join(shared, "key").groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("size", "key"))).alias("lists"))
     # Keys of no other document are the rarest and use up places without being posted.
     room = F.size("lists") - F.lit(MATCHES - 1)
     rare = rare.where(room > 0).withColumn("keys", F.col("lists.key"))
-    return rare.select("doc_id", "keys", F.explode(F.slice("lists", F.lit(1), room)).alias("list")).select(
-        "doc_id", "keys", "list.key", "list.size")
+    return rare.select("row_id", "keys", F.explode(F.slice("lists", F.lit(1), room)).alias("list")).select(
+        "row_id", "keys", "list.key", "list.size")
 
 
 def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     def links(table: pa.Table) -> pa.RecordBatch:
         n = table.num_rows
-        doc, side = table["doc_id"].to_numpy(), table["side"].to_numpy()
+        doc, side = table["row_id"].to_numpy(), table["side"].to_numpy()
         tile = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
         across = tile[1] != tile[2]
         keys = table["keys"].combine_chunks()
@@ -157,7 +157,7 @@ def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _confirm(similarity: int):
     def links(rows: pa.Table) -> pa.Table:
-        doc, side = rows["doc_id"].to_numpy(), rows["side"].to_numpy()
+        doc, side = rows["row_id"].to_numpy(), rows["side"].to_numpy()
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
         _, column = np.unique(np.concatenate(sets), return_inverse=True)
@@ -180,52 +180,68 @@ def _confirm(similarity: int):
     return links
 
 
+def with_row_ids(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``row_id``, a key of each row's own, stored so that every later read agrees on it."""
+    path = new_run_dir(documents.sparkSession, "rows")
+    documents.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
+
+
 def near_copies(documents: DataFrame, words: int = 5, similarity: int = 80, block_rows: int = 1024) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) per document.
 
     Documents are linked if 100 * common shingles >= ``similarity`` * all their shingles.
     ``component_id`` is the smallest doc_id reachable over links, the own one included, and
-    ``kept`` marks that document. Null, empty and blank texts have no shingles and link with
-    nothing. Rows that repeat a doc_id keep a row each and share their component; a null
-    doc_id is kept and links with nothing. An empty table gives an empty result. ``similarity``
+    ``kept`` marks one row of each component, which has that doc_id. Null, empty and blank texts
+    have no shingles and link with nothing. Rows are compared by their texts alone, so rows that
+    repeat a doc_id or have none are told apart; a component without any doc_id has a null
+    ``component_id``. An empty table gives an empty result. ``similarity``
     must be 80 or more: the collision threshold finds such links all but surely (an expected
     loss of about 1 in 50,000 at exactly 80).
     """
-    spark = documents.sparkSession
-    path = new_run_dir(spark, "sketches")
-    sketch(documents, words).write.parquet(path)
-    sketches = spark.read.parquet(path)
-    known = sketches.where("doc_id is not null and n_shingles > 0")
-    same = known.groupBy("print_a", "print_b", "n_shingles").agg(F.min("doc_id").alias("first"))
+    rows = with_row_ids(documents.select("doc_id", "text"))
+    return near_copies_by_row(rows, words, similarity, block_rows).drop("row_id")
+
+
+def near_copies_by_row(rows: DataFrame, words: int = 5, similarity: int = 80, block_rows: int = 1024) -> DataFrame:
+    """``near_copies`` of rows from ``with_row_ids``, with their ``row_id``."""
+    path = new_run_dir(rows.sparkSession, "sketches")
+    sketch(rows, words).write.parquet(path)
+    sketches = rows.sparkSession.read.parquet(path)
+    known = sketches.where("n_shingles > 0")
+    same = known.groupBy("print_a", "print_b", "n_shingles").agg(F.min("row_id").alias("first"))
     by_print = ["print_a", "print_b", "n_shingles"]
-    firsts = known.join(same.withColumnRenamed("first", "doc_id"), [*by_print, "doc_id"]).dropDuplicates(["doc_id"])
+    firsts = known.join(same.withColumnRenamed("first", "row_id"), [*by_print, "row_id"])
 
-    posted = _posted(firsts.select("doc_id", "keys"))
-    tiles = in_tiles(posted, "key", F.col("size"), "doc_id", block_rows)
+    posted = _posted(firsts.select("row_id", "keys"))
+    tiles = in_tiles(posted, "key", F.col("size"), "row_id", block_rows)
     tile = ["key", "low", "high"]
     candidates = connected_components(
-        tiles.repartition(*tile).sortWithinPartitions(*tile).select("doc_id", "side", *tile, "keys")
+        tiles.repartition(*tile).sortWithinPartitions(*tile).select("row_id", "side", *tile, "keys")
         .mapInArrow(_count_collisions, "a long, b long"))
 
     groups = candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())
     sizes = candidates.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("size"))
-    groups = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    groups = groups.join(sizes, "component").withColumnRenamed("node", "row_id")
 
     @F.pandas_udf("binary")
     def shingles(texts):
         return texts.map(lambda t: shingle_set(t, words).tobytes())
 
-    texts = documents.select("doc_id", "text").join(groups, "doc_id").withColumn("shingles", shingles("text")).drop("text")
-    confirmed = in_tiles(texts, "component", F.col("size"), "doc_id", block_rows).groupBy("component", "low", "high").applyInArrow(
+    texts = rows.select("row_id", "text").join(groups, "row_id").withColumn("shingles", shingles("text")).drop("text")
+    confirmed = in_tiles(texts, "component", F.col("size"), "row_id", block_rows).groupBy("component", "low", "high").applyInArrow(
         _confirm(similarity), "a long, b long")
 
-    # Rows of one doc_id with different texts join their groups, as do equal sets.
-    copies = known.join(same, by_print).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    found = connected_components(confirmed.unionByName(copies)).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("component", "doc_id")
-    return sketches.join(found, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    copies = known.join(same, by_print).where("row_id <> first").select(F.col("row_id").alias("a"), F.col("first").alias("b"))
+    found = connected_components(confirmed.unionByName(copies))
+    members = found.unionByName(found.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("node", "row_id")
+    # Of each component the row of smallest doc_id is kept; rows without one come last.
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    kept = sketches.select("row_id", "doc_id").join(members, "row_id").groupBy("component").agg(F.min(rank).alias("kept"))
+    members = members.join(kept, "component").select("row_id", F.col("kept.doc_id").alias("component_id"), F.col("kept.row_id").alias("kept_row"))
+    return sketches.join(members, "row_id", "left").select(
+        "row_id", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("row_id") == F.col("kept_row"), F.lit(True)).alias("kept"))
 
 
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobmart.llm import byte_pairs, chat_trees, license_scan, near_copies, nearest, packing, quality, toxicity, url_filter, vector_copies
 
 DOCS = "doc_id long, text string, extra string"
@@ -97,6 +98,19 @@ def test_near_copies_equal_brute_force(spark):
         assert len(found) == len(texts) + 1
 
 
+def test_near_copies_tell_rows_of_one_id_apart(spark):
+    # Made-up texts: "a", "b" and "c" have nothing in common, and a "+" adds a word to a text of 60.
+    texts = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abc"}
+    texts |= {f"{k}+": f"{t} more" for k, t in texts.items()}
+    data = [(1, "a"), (1, "b"), (2, "a+"), (3, "b+"), (None, "c"), (None, "c+"), (None, "c")]
+    rows = spark.createDataFrame([(i, texts[k], k) for i, k in data], DOCS)
+    found = near_copies.near_copies(rows).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
+        (0, 0, False), (0, 0, False), (0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False)]
+    stay = corpus_pipeline.drop_copies(spark, rows, "").collect()
+    assert sorted((r["doc_id"] or 0, r["extra"][0]) for r in stay) == [(0, "c"), (1, "a"), (1, "b")]
+
+
 def test_vector_copies_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(300, 16))
