@@ -20,8 +20,6 @@ from ..sources.tables import read_table
 
 # Words are runs of a-z, 0-9 and characters beyond ASCII; this is what stands between them.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# Shorter words count as common without being counted.
-LEAST_RARE_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -63,15 +61,14 @@ def split_words(text: Column) -> Column:
 def word_rarity(text: DataFrame, templates) -> dict[str, float]:
     """Inverse document frequency of every template word, over all rows of the one column ``text``.
 
-    A document counts for a word if its text contains it, also inside a longer word. One row
-    of counts leaves the executors, as wide as the template vocabulary.
+    A document counts for a word if the word stands in it as a whole. One row of counts
+    leaves the executors, as wide as the template vocabulary.
     """
     vocabulary = sorted({w for t in templates for w in t.words})
-    counted = [w for w in vocabulary if len(w) >= LEAST_RARE_LENGTH]
-    lower = text.select(F.lower(F.col(text.columns[0])).alias("text"))
-    row = lower.agg(F.count(F.lit(1)), *[F.count_if(F.contains("text", F.lit(w))) for w in counted]).first()
-    return dict.fromkeys(vocabulary, 1e-3) | {w: math.log((row[0] + 1) / (n + 1)) + 1e-2
-                                              for w, n in zip(counted, row[1:])}
+    known = F.array_intersect(split_words(F.col(text.columns[0])), F.array(*map(F.lit, vocabulary)))
+    row = text.select(known.alias("known")).agg(
+        F.count(F.lit(1)), *[F.count_if(F.array_contains("known", w)) for w in vocabulary]).first()
+    return {w: math.log((row[0] + 1) / (n + 1)) + 1e-2 for w, n in zip(vocabulary, row[1:])}
 
 
 def _rare_places(template: Template, rarity: dict[str, float], most: int) -> list[tuple[str, int]]:

@@ -34,6 +34,14 @@ def test_license_places(spark):
     assert rows[3]["first_word"] is None and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_license_words_are_counted_whole(spark):
+    # Made-up texts: "under" stands in one of them, and inside longer words in two.
+    texts = ["under cc by", "thunder", "the sunder of it", None]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    rarity = license_scan.word_rarity(docs.select("text"), license_scan.TEMPLATES)
+    assert rarity["cc"] == rarity["by"] == rarity["under"] == rarity["the"] < rarity["licensed"]
+
+
 def test_byte_pairs_match_the_library(spark):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = byte_pairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
