@@ -14,7 +14,7 @@ from jobmart.plans.staging import STAGING_SCHEMA, STAGING_TABLE, Staging
 from jobmart.session import new_run_dir
 from jobmart.sinks.lake import Lake
 from jobmart.sources.feed import FEED_SCHEMA, parse_messages, split_rejects
-from jobmart.streaming.request_dedupe import processed_requests
+from jobmart.streaming.request_dedupe import process_stream, processed_requests
 
 DAY = dt.datetime(2025, 3, 1)
 
@@ -165,3 +165,18 @@ def test_requests_are_processed_once_an_hour(spark):
     stream.writeStream.format("parquet").option("path", f"{path}/out").option("checkpointLocation", f"{path}/state").trigger(
         availableNow=True).start().awaitTermination()
     assert sorted(r["request_id"] for r in spark.read.parquet(f"{path}/out").collect()) == [0, 3, 5, 9]
+
+
+def test_requests_behind_the_watermark_are_processed(spark):
+    path = new_run_dir(spark, "test-late-requests")
+    # One file a batch; the last holds requests that come hours late.
+    files = [[(1, 600, "a")], [(2, 630, "b")], [(3, 660, "c")], [(4, 690, "d")],
+             [(5, 60, "e"), (6, 90, "e"), (7, 120, "e"), (8, 540, "a"), (9, 659, "a")]]
+    for rows in files:
+        spark.createDataFrame([(i, DAY + dt.timedelta(minutes=m), "cv", jd) for i, m, jd in rows],
+                              "request_id long, received_at timestamp, resume_text string, jd_text string").coalesce(1).write.mode("append").parquet(f"{path}/in")
+    stored = spark.read.parquet(f"{path}/in")
+    stream = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", "1").parquet(f"{path}/in")
+    lake = Lake(spark, f"{path}/out")
+    assert sorted(r["request_id"] for r in process_stream(stream, stored, lake).collect()) == [1, 2, 3, 4, 5, 7, 8]
+    assert sorted(r["request_id"] for r in lake.read("processed").collect()) == [1, 2, 3, 4]
