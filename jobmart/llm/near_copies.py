@@ -24,9 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..session import stored
 from ..sources.tables import read_table
 from .components import connected_components, local_components
+from .selective_joins import marked
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -181,10 +182,8 @@ def _confirm(similarity: int):
 
 
 def with_row_ids(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``row_id``, a key of each row's own, stored so that every later read agrees on it."""
-    path = new_run_dir(documents.sparkSession, "rows")
-    documents.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
-    return documents.sparkSession.read.parquet(path)
+    """(row_id, row): ``documents`` as structs under a key of each row's own, stored so that every later read agrees on it."""
+    return stored(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "rows")
 
 
 def near_copies(documents: DataFrame, words: int = 5, similarity: int = 80, block_rows: int = 1024) -> DataFrame:
@@ -196,18 +195,18 @@ def near_copies(documents: DataFrame, words: int = 5, similarity: int = 80, bloc
     have no shingles and link with nothing. Rows are compared by their texts alone, so rows that
     repeat a doc_id or have none are told apart; a component without any doc_id has a null
     ``component_id``. An empty table gives an empty result. ``similarity``
-    must be 80 or more: the collision threshold finds such links all but surely (an expected
-    loss of about 1 in 50,000 at exactly 80).
+    must be 80 or more, else an error is raised: the collision threshold finds such links all but
+    surely (an expected loss of about 1 in 50,000 at exactly 80), and would miss weaker ones.
     """
-    rows = with_row_ids(documents.select("doc_id", "text"))
+    rows = with_row_ids(documents.select("doc_id", "text")).select("row_id", "row.*")
     return near_copies_by_row(rows, words, similarity, block_rows).drop("row_id")
 
 
 def near_copies_by_row(rows: DataFrame, words: int = 5, similarity: int = 80, block_rows: int = 1024) -> DataFrame:
-    """``near_copies`` of rows from ``with_row_ids``, with their ``row_id``."""
-    path = new_run_dir(rows.sparkSession, "sketches")
-    sketch(rows, words).write.parquet(path)
-    sketches = rows.sparkSession.read.parquet(path)
+    """``near_copies`` of stored rows (row_id, doc_id, text), with their ``row_id``."""
+    if not 80 <= similarity <= 100:
+        raise ValueError("similarity must lie between 80 and 100")
+    sketches = stored(sketch(rows, words), "sketches")
     known = sketches.where("n_shingles > 0")
     same = known.groupBy("print_a", "print_b", "n_shingles").agg(F.min("row_id").alias("first"))
     by_print = ["print_a", "print_b", "n_shingles"]
@@ -222,13 +221,15 @@ def near_copies_by_row(rows: DataFrame, words: int = 5, similarity: int = 80, bl
 
     groups = candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())
     sizes = candidates.groupBy("component").agg((F.count(F.lit(1)) + 1).alias("size"))
-    groups = groups.join(sizes, "component").withColumnRenamed("node", "row_id")
+    groups = stored(groups.join(sizes, "component").withColumnRenamed("node", "row_id"), "groups")
 
     @F.pandas_udf("binary")
     def shingles(texts):
         return texts.map(lambda t: shingle_set(t, words).tobytes())
 
-    texts = rows.select("row_id", "text").join(groups, "row_id").withColumn("shingles", shingles("text")).drop("text")
+    # Only texts that may be in a group are shuffled.
+    texts = marked(rows.select("row_id", "text"), groups, ["row_id"]).where("maybe").drop("maybe")
+    texts = texts.join(groups, "row_id").withColumn("shingles", shingles("text")).drop("text")
     confirmed = in_tiles(texts, "component", F.col("size"), "row_id", block_rows).groupBy("component", "low", "high").applyInArrow(
         _confirm(similarity), "a long, b long")
 
