@@ -19,6 +19,7 @@ import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pandas as pd
@@ -63,7 +64,8 @@ class WordEncoder:
             self.known.clear()
             new = {w for ws in words for w in ws}
         # A full stop or comma after a letter is a token of its own.
-        ended = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha()}
+        # The letter must stay one in lower case: that of a dotted capital I ends with a mark, which joins the stop.
+        ended = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha() and w[-2:-1].lower()[-1:].isalpha()}
         plain = [w for w in (new - ended) | {w[:-1] for w in ended} | {".", ","} if w not in self.known]
         found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
@@ -71,6 +73,17 @@ class WordEncoder:
         return [b"".join([self.known[w] for w in ws]) for ws in words]
 
 
+def process_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps the words it knows from one task to the next.
+
+    Every task gets copies of this library's modules, so the encoder is kept in a module of its own.
+    """
+    shelf = sys.modules.setdefault("jobmart_word_encoders", ModuleType("jobmart_word_encoders"))
+    if not hasattr(shelf, tokenizer_file):
+        setattr(shelf, tokenizer_file, WordEncoder(tokenizer_file))
+    return getattr(shelf, tokenizer_file)
+
+
 def token_pieces(documents: DataFrame, tokenizer_file: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): documents' ids and an end id, cut after every ``size``.
 
@@ -78,7 +91,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | None = None, size:
     tokenizer in the folder TOKENIZER_DIR.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        encoder = process_encoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         end, width = np.array([END_ID], "<u4").tobytes(), size * 4
         for batch in batches:
             for at in range(0, batch.num_rows, 128):
