@@ -42,7 +42,7 @@ def _wide(codes: np.ndarray) -> bytes:
     return np.stack([codes, second], axis=1).tobytes()
 
 
-def marking_words(own: list[np.ndarray], other: list[np.ndarray], least_ratio: float = 4.0, most: int = 256) -> np.ndarray:
+def marking_words(own: list[np.ndarray], other: list[np.ndarray], least_ratio: float = 4.0) -> np.ndarray:
     """Words far more frequent in ``own`` than in ``other`` documents, the surest last.
 
     The ratio of document shares must reach ``least_ratio`` after moving both counts by two
@@ -60,7 +60,7 @@ def marking_words(own: list[np.ndarray], other: list[np.ndarray], least_ratio: f
     low, high = (n - 1.3 * np.sqrt(n)) / len(own), (met + 1.3 * np.sqrt(met) + 1) / (len(other) + 1)
     ratio = low / high
     order = np.argsort(ratio, kind="stable")
-    return words[order[ratio[order] >= least_ratio]][-most:]
+    return words[order[ratio[order] >= least_ratio]]
 
 
 @dataclass(frozen=True)
@@ -75,10 +75,12 @@ class ToxicityModel:
 
 def measurer(toxic: bytes, ordinary: bytes):
     """Function from a text to the largest, summed (as a logarithm) and mean difference of its windows in bytes."""
-    settings = dict(strategy=zstandard.STRATEGY_FAST, min_match=7, window_log=13, hash_log=13, chain_log=8,
+    width = WINDOW_WORDS * 16
+    # The compressor must reach back over the longer dictionary from the end of a window.
+    reach = max(13, (max(len(toxic), len(ordinary)) + width).bit_length())
+    settings = dict(strategy=zstandard.STRATEGY_FAST, min_match=7, window_log=reach, hash_log=reach, chain_log=8,
                     search_log=1, target_length=1)
     as_toxic, as_ordinary = sizer(toxic, **settings), sizer(ordinary, **settings)
-    width = WINDOW_WORDS * 16
 
     def measure(text: str) -> tuple[float, float, float]:
         stream = _wide(word_codes(text))
