@@ -24,7 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 32_768
-TRAINING_BYTES = 8_000_000
 THRESHOLD = 0.3
 
 
@@ -59,8 +58,6 @@ def measurer(good: bytes, bad: bytes):
 
 def _dictionary(texts: list[str]) -> bytes:
     parts = [p for t in texts for p in pieces(t)]
-    step = max(1, sum(map(len, parts)) // TRAINING_BYTES + 1)
-    parts = parts[::step]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, parts).as_bytes()
     except zstandard.ZstdError:  # too few pieces to train on: their text itself serves

@@ -115,8 +115,12 @@ def test_near_copies_tell_rows_of_one_id_apart(spark):
     found = near_copies.near_copies(rows).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
         (0, 0, False), (0, 0, False), (0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 1, False)]
-    stay = corpus_pipeline.drop_copies(spark, rows, "").collect()
-    assert sorted((r["doc_id"] or 0, r["extra"][0]) for r in stay) == [(0, "c"), (1, "a"), (1, "b")]
+    stay = corpus_pipeline.drop_copies(spark, rows.withColumn("row_id", F.lit("own")).withColumn("maybe", F.lit(1)), "")
+    assert stay.columns == ["doc_id", "text", "extra", "row_id", "maybe"]
+    assert sorted((r["doc_id"] or 0, r["extra"][0], r["row_id"], r["maybe"]) for r in stay.collect()) == [
+        (0, "c", "own", 1), (1, "a", "own", 1), (1, "b", "own", 1)]
+    with pytest.raises(ValueError):
+        near_copies.near_copies(rows, similarity=79)
 
 
 def test_vector_copies_equal_brute_force(spark):
@@ -140,6 +144,7 @@ def test_packing_is_gapless_and_close_to_the_bound(spark):
     assert packed == counts and all(sum(n * k for n, k in copies.items()) <= 100 for _, copies in plan)
     assert sum(times for times, _ in plan) <= 1.02 * sum(n * k for n, k in counts.items()) / 100 + 1
     texts = ["the quick, brown fox. " * n for n in (1, 2, 3, 50)] + ["", None, "É x.! it's 12."]
+    texts += ["".join(rng.choices("aAİıßé\u0301\u0307ǅ가힣\u1100\u1161.,!' \n1²", k=60)) for _ in range(200)]  # made-up texts
     rows = packing.pack_documents(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), size=64).collect()
     encode = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).tokenizer.encode
     for i, text in enumerate(texts):
@@ -178,3 +183,23 @@ def test_toxicity_reads_whole_words(spark):
     rows = toxicity.score_toxicity(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), model)
     plain, worthy, worthless = [r["score"] for r in rows.orderBy("doc_id").collect()]
     assert worthy == plain < toxicity.THRESHOLD <= worthless
+
+
+def test_every_marking_word_counts(spark):
+    # Made-up words: each of 600 marks toxic texts, far more than fit a small window of the compressor.
+    ordinary = [(i, f"the plan of group {i} is ready", "x") for i in range(600)]
+    toxic = [(1000 + i, " ".join(f"slur{(i + k) % 600}" for k in range(40)) + " plan", "x") for i in range(600)]
+    docs = spark.createDataFrame(ordinary + toxic, DOCS)
+    model = toxicity.train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") >= 1000).cast("int").alias("toxic")))
+    assert len(model.toxic) >= 600 * 16
+    texts = spark.createDataFrame([(i, " ".join(f"slur{(i + 15 * k) % 600}" for k in range(40)), "x") for i in range(15)], DOCS)
+    assert toxicity.score_toxicity(texts, model).where(F.col("score") < toxicity.THRESHOLD).count() == 0
+
+
+def test_stages_on_odd_rows(spark):
+    docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "a b", None), (2, "", "x")], DOCS)
+    labels = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, labels)
+        assert kept.columns == docs.columns and kept.count() <= 4 and stage(spark, docs.limit(0), labels).count() == 0
+    assert corpus_pipeline.pack(spark, docs, labels).count() == 4 and corpus_pipeline.pack(spark, docs.limit(0), labels).count() == 0
