@@ -10,8 +10,12 @@ A collision of two names on one key is detected when a dimension is written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, IntegerType, LongType, StringType,
@@ -84,23 +88,29 @@ class Star:
                 DIM_LOCATION: self.location, DIM_SKILL: self.skill, DIM_DATE: self.date}
 
 
+def _one_name(name: str) -> Column:
+    """The name of a key's group; two names on one key fail the job that reads this."""
+    low, high = F.min(name), F.max(name)
+    return F.when(low == high, low).otherwise(F.raise_error(F.concat(F.lit("key collision: "), low, F.lit(" | "), high)))
+
+
 def company_members(rows: DataFrame) -> DataFrame:
     """One row per company name; attributes taken together from its smallest job_id."""
-    return rows.where(F.col("company_name").isNotNull()).groupBy("company_name").agg(
+    named = rows.where(F.col("company_name").isNotNull())
+    return named.groupBy(name_key(F.col("company_name")).alias("company_id")).agg(
+        _one_name("company_name").alias("company_name"),
         F.min_by(F.struct("company_industry", "company_size", "company_url"), F.col("job_id")).alias("a")
-    ).select(name_key(F.col("company_name")).alias("company_id"), "company_name",
-             "a.company_industry", "a.company_size", "a.company_url")
+    ).select("company_id", "company_name", "a.company_industry", "a.company_size", "a.company_url")
 
 
 def location_members(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("location_city").isNotNull()).select(
-        F.col("location_city").alias("city_name")).distinct() \
-        .select(name_key(F.col("city_name")).alias("location_id"), "city_name")
+    return rows.where(F.col("location_city").isNotNull()).groupBy(name_key(F.col("location_city")).alias("location_id")).agg(
+        _one_name("location_city").alias("city_name"))
 
 
 def skill_members(rows: DataFrame) -> DataFrame:
-    return rows.select(F.explode(skill_elements(F.col("skills"))).alias("skill_name")).distinct() \
-        .select(name_key(F.col("skill_name")).alias("skill_id"), "skill_name")
+    names = rows.select(F.explode(skill_elements(F.col("skills"))).alias("skill_name"))
+    return names.groupBy(name_key(F.col("skill_name")).alias("skill_id")).agg(_one_name("skill_name").alias("skill_name"))
 
 
 def date_row(spark: SparkSession, load_date: dt.date) -> DataFrame:
@@ -129,10 +139,17 @@ def bridge_rows(rows: DataFrame) -> DataFrame:
         .select("job_id", name_key(F.col("skill_name")).alias("skill_id"))
 
 
-def _add_members(existing: DataFrame | None, candidates: DataFrame, key: str) -> DataFrame:
-    if existing is None:
-        return candidates
-    return existing.unionByName(candidates.join(existing.select(key), key, "left_anti"))
+def new_members(existing: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidates whose key, the first column, ``existing`` lacks. A key known under another name (the second column) fails the job."""
+    key, name = candidates.columns[:2]
+    known = existing.select(key, F.col(name).alias("_known"))
+    clash = F.raise_error(F.concat(F.lit("key collision: "), F.col(name).cast("string"), F.lit(" | "), F.col("_known").cast("string")))
+    fresh = F.when(F.col("_known").isNull(), True).when(F.col("_known") == F.col(name), False).otherwise(clash.cast("boolean"))
+    return candidates.join(known, key, "left").where(fresh).drop("_known")
+
+
+def _add_members(existing: DataFrame | None, candidates: DataFrame) -> DataFrame:
+    return candidates if existing is None else existing.unionByName(new_members(existing, candidates))
 
 
 def upsert_fact(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -156,10 +173,10 @@ def build_star(rows: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE,
                existing: Star | None = None) -> Star:
     """Star for one load of unified rows (unique per job_id) on top of ``existing``."""
     spark = rows.sparkSession
-    company = _add_members(existing.company if existing else None, company_members(rows), "company_name")
-    location = _add_members(existing.location if existing else None, location_members(rows), "city_name")
-    skill = _add_members(existing.skill if existing else None, skill_members(rows), "skill_name")
-    date = _add_members(existing.date if existing else None, date_row(spark, load_date), "date_id")
+    company = _add_members(existing.company if existing else None, company_members(rows))
+    location = _add_members(existing.location if existing else None, location_members(rows))
+    skill = _add_members(existing.skill if existing else None, skill_members(rows))
+    date = _add_members(existing.date if existing else None, date_row(spark, load_date))
     new_fact = fact_rows(rows, load_date)
     fact = upsert_fact(existing.fact, new_fact) if existing else new_fact
     new_pairs = bridge_rows(rows)
@@ -178,33 +195,44 @@ def read_star(lake: Lake) -> Star | None:
     return Star(t[FACT], t[BRIDGE], t[DIM_COMPANY], t[DIM_LOCATION], t[DIM_SKILL], t[DIM_DATE])
 
 
-def _check_unique_keys(df: DataFrame, key: str, name: str) -> None:
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k")).first()
-    if row["n"] != row["k"]:
-        raise ValueError(f"{name}: {row['n'] - row['k']} key collision(s)")
+DIMENSIONS = [DIM_COMPANY, DIM_LOCATION, DIM_SKILL, DIM_DATE]
+
+
+def _together(*writes: Callable[[], None]) -> None:
+    """Run writes that don't depend on each other side by side, as one alone seldom fills the cluster."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(inheritable_thread_target(write)) for write in writes]:
+            done.result()
 
 
 def write_star(lake: Lake, star: Star) -> Star:
-    """Write every table (dimensions first, fact partitioned by date_id).
+    """Write the first load: every table once, dimensions before the fact, which is partitioned by date_id.
 
-    A dimension in which two names share a key fails before its table is touched.
+    Two names that share a key fail the job that writes their dimension.
     """
-    for name, key in ((DIM_COMPANY, "company_id"), (DIM_LOCATION, "location_id"),
-                      (DIM_SKILL, "skill_id"), (DIM_DATE, "date_id")):
-        members = stored(star.tables()[name], name)
-        _check_unique_keys(members, key, name)
-        members.write.mode("overwrite").parquet(lake.path(name))
-    lake.replace(FACT, star.fact, partition_by=["date_id"])
-    lake.replace(BRIDGE, star.bridge)
+    _together(*[partial(lake.append, name, star.tables()[name]) for name in DIMENSIONS])
+    _together(partial(lake.append, FACT, star.fact, partition_by=["date_id"]), partial(lake.append, BRIDGE, star.bridge))
     return read_star(lake)
 
 
 def load_warehouse(lake: Lake, rows: DataFrame, load_date: dt.date = DEFAULT_LOAD_DATE) -> Star:
-    """One idempotent load of unified rows into the star stored in ``lake``.
+    """One idempotent load of unified rows (unique per job_id) into the star stored in ``lake``.
 
-    Rows are stored once, as each table of the star reads them.
+    New members, postings and pairs are appended. Of the fact only the partitions with postings
+    that this load changes are rewritten. Each write is all or nothing, and a load that fails
+    between two of them leaves a readable star and can be run again.
     """
-    return write_star(lake, build_star(stored(rows, "load-rows"), load_date, read_star(lake)))
+    old, rows = read_star(lake), stored(rows, "load-rows")
+    star = build_star(rows, load_date)
+    if old is None:
+        return write_star(lake, star)
+    _together(*[partial(lake.append, name, new_members(old.tables()[name], star.tables()[name])) for name in DIMENSIONS])
+    added_pairs = star.bridge.join(old.bridge, ["job_id", "skill_id"], "left_anti")
+    known = old.fact.select("job_id", "date_id").join(rows.select("job_id"), "job_id", "left_semi")
+    dates = {r["date_id"] for r in known.select("date_id").distinct().collect()} | {load_date}
+    fact = upsert_fact(old.fact.where(F.col("date_id").isin(*dates)), star.fact)
+    _together(partial(lake.replace_partitions, FACT, fact, ["date_id"]), partial(lake.append, BRIDGE, added_pairs))
+    return read_star(lake)
 
 
 def rewrite_levels(df: DataFrame) -> DataFrame:
@@ -262,13 +290,6 @@ def dim_skill_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return skill_members(read_table(spark, base_dir, "staged_jobs", ["skills"]))
 
 
-def dim_date_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Date dimension of the load: loading the same date twice adds no row."""
-    star = star_of_staging(spark, base_dir)
-    again = build_star(staged_rows(spark, base_dir), DEFAULT_LOAD_DATE, star)
-    return again.date
-
-
 def _second_load(spark: SparkSession, base_dir: str) -> tuple[Star, Star]:
     from .ingest import _feed, dedupe_unified, unify_messages
     first = star_of_staging(spark, base_dir)
@@ -344,7 +365,3 @@ WAREHOUSE_LOAD_SQL = STAR_SQL + """
 SELECT job_id, DATE '2026-01-01' AS date_id, job_title, job_level, work_model, salary_raw,
        experience_years, source, url
 FROM fact"""
-
-DIM_DATE_SQL = """
-SELECT DATE '2026-01-01' AS date_id, 1 AS day, 1 AS month, 1 AS quarter, 2026 AS year,
-       isodow(DATE '2026-01-01') AS day_of_week"""

@@ -31,7 +31,10 @@ class Lake:
         return self.spark.read.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        return self.read(name) if self.exists(name) else self.spark.createDataFrame([], schema)
+        try:  # a known schema needs no look into the files
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append; the commit protocol makes each append all-or-nothing."""
@@ -52,6 +55,14 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Overwrite only the partitions that ``df`` has rows of; it may read the same table.
+
+        New files are staged and take the old ones' place when all are written, so a job that
+        fails leaves the table as it was.
+        """
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(name))
+
     def create_empty(self, name: str, schema: StructType) -> None:
         """An empty table that keeps its schema."""
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))

@@ -8,8 +8,6 @@ Parquet, as a bounded table or as a file stream.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DataType, DoubleType, IntegerType, LongType, StringType,
@@ -113,15 +111,14 @@ def read_feed_stream(spark: SparkSession, path: str | None = None, *, fmt: str =
 def stream_files(spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet",
                  options: dict[str, str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """File stream over a table folder; a single local file is streamed from its
-    folder with a file-name filter."""
+    """File stream over a table folder; a single file is streamed from its folder with a file-name filter."""
     reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).load(folder)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        return reader.option("pathGlobFilter", place.getName()).load(place.getParent().toString())
     return reader.load(path)
 
 
