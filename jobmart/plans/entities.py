@@ -20,7 +20,7 @@ from .evaluation import PARTS, recommendation_of
 KINDS = ["hard_skill", "soft_skill", "education", "certification", "level"]
 # A line of a posting with these first words lists what is welcome but not required.
 PREFERRED = r"(?iu)^(ưu tiên|preferred|nice to have)"
-JOB_LINE = r"^(\d{2})/(\d{4})\s*[-–]\s*(?:(\d{2})/(\d{4})|[^|]*)\s*\|"
+JOB_LINE = r"^(\d{2})/(\d{4})(?!\d)(?:\s*[-–]\s*(\d{2})/(\d{4})\s*)?[^|]*\|"
 DEGREES = ["College", "Bachelor", "Master", "Doctor"]
 # Shares of a category's points from which it is a strength, and below which a weakness.
 STRONG, WEAK = 0.7, 0.4

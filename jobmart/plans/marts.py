@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.levels import NOT_SPECIFIED
-from ..session import new_run_dir
+from ..session import new_run_dir, stored
 from .warehouse import STAR_SQL, Star, star_of_staging
 
 
@@ -110,8 +110,8 @@ def top_locations(star: Star, f: Filters, limit: int = 10, keep_zero: bool = Tru
 
 def skill_counts(star: Star, fact: DataFrame) -> DataFrame:
     """(skill_id, job_count) over the given fact rows; bridge pairs are unique."""
-    return star.bridge.join(fact.select("job_id"), "job_id", "left_semi") \
-        .groupBy("skill_id").agg(F.count(F.lit(1)).alias("job_count"))
+    pairs = star.bridge if fact is star.fact else star.bridge.join(fact.select("job_id"), "job_id", "left_semi")
+    return pairs.groupBy("skill_id").agg(F.count(F.lit(1)).alias("job_count"))
 
 
 def top_skills(star: Star, f: Filters, limit: int | None = 20) -> DataFrame:
@@ -233,7 +233,7 @@ def skills_page(star: Star, n: int = 100) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 # ---- entry points over the stored tables (dashboard presets) -----------------------------
@@ -267,10 +267,15 @@ def industry_breakdown_report(spark, base_dir):
     return industry_breakdown(_star(spark, base_dir), Filters(skills=("AWS", "Docker")), limit=15)
 
 
+def export(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV; it is computed once and stored, and returned from there."""
+    rows = stored(df, "export")
+    write_csv(rows, path)
+    return rows
+
+
 def _export(spark, df: DataFrame, name: str) -> DataFrame:
-    frozen = df.checkpoint(eager=True)
-    write_csv(frozen, f"{new_run_dir(spark, 'export')}/{name}")
-    return frozen
+    return export(df, f"{new_run_dir(spark, 'export')}/{name}")
 
 
 def export_jobs_report(spark, base_dir):
