@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
