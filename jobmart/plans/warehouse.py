@@ -198,10 +198,10 @@ def read_star(lake: Lake) -> Star | None:
 DIMENSIONS = [DIM_COMPANY, DIM_LOCATION, DIM_SKILL, DIM_DATE]
 
 
-def _together(*writes: Callable[[], None]) -> None:
+def _together(spark: SparkSession, *writes: Callable[[], None]) -> None:
     """Run writes that don't depend on each other side by side, as one alone seldom fills the cluster."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for done in [pool.submit(inheritable_thread_target(write)) for write in writes]:
+        for done in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
             done.result()
 
 
@@ -210,8 +210,8 @@ def write_star(lake: Lake, star: Star) -> Star:
 
     Two names that share a key fail the job that writes their dimension.
     """
-    _together(*[partial(lake.append, name, star.tables()[name]) for name in DIMENSIONS])
-    _together(partial(lake.append, FACT, star.fact, partition_by=["date_id"]), partial(lake.append, BRIDGE, star.bridge))
+    _together(lake.spark, *[partial(lake.append, name, star.tables()[name]) for name in DIMENSIONS])
+    _together(lake.spark, partial(lake.append, FACT, star.fact, partition_by=["date_id"]), partial(lake.append, BRIDGE, star.bridge))
     return read_star(lake)
 
 
@@ -226,12 +226,12 @@ def load_warehouse(lake: Lake, rows: DataFrame, load_date: dt.date = DEFAULT_LOA
     star = build_star(rows, load_date)
     if old is None:
         return write_star(lake, star)
-    _together(*[partial(lake.append, name, new_members(old.tables()[name], star.tables()[name])) for name in DIMENSIONS])
+    _together(lake.spark, *[partial(lake.append, name, new_members(old.tables()[name], star.tables()[name])) for name in DIMENSIONS])
     added_pairs = star.bridge.join(old.bridge, ["job_id", "skill_id"], "left_anti")
     known = old.fact.select("job_id", "date_id").join(rows.select("job_id"), "job_id", "left_semi")
     dates = {r["date_id"] for r in known.select("date_id").distinct().collect()} | {load_date}
     fact = upsert_fact(old.fact.where(F.col("date_id").isin(*dates)), star.fact)
-    _together(partial(lake.replace_partitions, FACT, fact, ["date_id"]), partial(lake.append, BRIDGE, added_pairs))
+    _together(lake.spark, partial(lake.replace_partitions, FACT, fact, ["date_id"]), partial(lake.append, BRIDGE, added_pairs))
     return read_star(lake)
 
 
