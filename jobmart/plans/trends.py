@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.levels import contains_any
+from ..functions.words import composed
 from ..sources.tables import read_table
 from .warehouse import skill_elements
 
 # A point or comma before exactly three digits separates thousands, otherwise decimals.
 AMOUNT = r"\d+(?:[.,]\d{3}(?!\d))*(?:[.,]\d+)?"
 THOUSANDS = r"[.,](?=\d{3}(?!\d))"
-MILLION = [unicodedata.normalize(form, "triệu") for form in ("NFC", "NFD")]
+MILLION = ["triệu"]
 
 
 def stated_salary(salary: Column) -> Column:
@@ -22,7 +21,7 @@ def stated_salary(salary: Column) -> Column:
 
     The amount is the middle of the smallest and largest one named; dong are given in millions.
     """
-    text = F.lower(salary)
+    text = F.lower(composed(salary))
     amounts = F.transform(F.regexp_extract_all(text, F.lit(AMOUNT), F.lit(0)), lambda a: F.replace(
         F.regexp_replace(a, THOUSANDS, ""), F.lit(","), F.lit(".")).cast("double"))
     dong, dollars = contains_any(text, MILLION), contains_any(text, ["usd", "$"])

@@ -73,7 +73,7 @@ def test_versions_of_a_posting(spark):
 @pytest.mark.parametrize("text,expected", [
     ("15 - 25 triệu", ("VND", 20e6)), ("Tới 40 TRIỆU", ("VND", 40e6)), ("1,000 - 2.500 USD", ("USD", 1750.0)),
     ("Upto $3000", ("USD", 3000.0)), ("12,5 triệu", ("VND", 12.5e6)), ("1,234.56 usd", ("USD", 1234.56)),
-    ("Thoả thuận", None), ("20 triệu (800 USD)", None), ("triệu", None), ("100", None), (None, None)])
+    ("10 tri\u00ea\u0323u", ("VND", 10e6)), ("10 trie\u0302\u0323u", ("VND", 10e6)), ("Thoả thuận", None), ("20 triệu (800 USD)", None), ("triệu", None), ("100", None), (None, None)])
 def test_stated_salary(spark, text, expected):
     found = spark.createDataFrame([(text,)], "s string").select(trends.stated_salary(F.col("s"))).first()[0]
     assert (found and tuple(found)) == expected
