@@ -1,11 +1,13 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
 Every tree splits the vectors again and again along random directions. Vectors near a split
-go to both sides, and several trees make up for pairs that a split still parts. Thresholds
-are medians of a bounded sample; every vector is dropped down all trees. Within a leaf all
-cosines are computed. A pair that meets in several leaves counts in the first of them only,
-so link counts add up without a list of pairs. Vectors with equal components are
-represented by one of them and weigh as many.
+go to both sides, and several trees make up for pairs that a split still parts. The first
+thresholds are medians of a bounded sample of all vectors; leaves that are still large are
+split further, each by medians of a bounded sample of its own, until they are small or too
+dense to split. Every vector is dropped down all trees. Within a leaf all cosines are
+computed. A pair that meets in several leaves counts in the first of them only, so link
+counts add up without a list of pairs. Vectors with equal components are represented by one
+of them and weigh as many.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,40 +36,140 @@ TREES = 6
 LEAF_ROWS = 1024
 SAMPLE_ROWS = 50_000
 LEAST_SAMPLE_LEAF = 24
+# Leaves over this size are split again, by this many levels at a time and a sample of about so many rows.
+LARGE_LEAF = 4 * LEAF_ROWS
+MORE_LEVELS = 3
+LEAF_SAMPLE = 1000
+# The chance that all trees part two vectors whose cosine just reaches the threshold.
+MISSED = 0.003
 
+# A leaf's code: vector length from bit 40, tree from bit 32, bit 31 set if it can't be split further,
+# and below that its node; the root is 1 and the halves of node n are 2n and 2n + 1.
+FINAL = 1 << 31
 
-class Tree:
-    """Thresholds by depth and node; all nodes of a depth share a direction."""
 
-    def __init__(self, sample: np.ndarray, depth: int, spill: float, seed: int):
-        random = np.random.default_rng(seed)
-        self.directions = unit_rows(random.normal(size=(max(depth, 1), sample.shape[1])))[:depth]
-        self.spill, self.thresholds = spill, []
-        node = np.zeros(len(sample), np.int64)
-        for level, direction in enumerate(self.directions):
-            along = sample @ direction
-            middle = np.zeros(1 << level)
-            for n in np.unique(node):
-                middle[n] = np.median(along[node == n])
-            self.thresholds.append(middle)
-            node = node * 2 + (along > middle[node])
+def direction(dims: int, tree: int, level: int) -> np.ndarray:
+    """The unit vector along which all nodes of a level are split."""
+    return unit_rows(np.random.default_rng([tree, level]).normal(size=(1, dims)))[0]
+
+
+def spill_width(depth: int, dims: int, threshold: float) -> float:
+    """How far from a split vectors go to both sides, so that a forest of that depth misses few links."""
+    # The typical distance of two linked vectors along a random direction, and their chance to be parted there.
+    apart = math.sqrt(2 * (1 - threshold) / dims)
+    allowed = 1 - (1 - MISSED ** (1 / TREES)) ** (1 / max(depth, 1))
+    gaps = np.linspace(0, 6, 601)
+    beyond = np.array([math.exp(-c * c / 2) * math.sqrt(2 / math.pi) - c * math.erfc(c / math.sqrt(2)) for c in gaps])
+    parted = math.sqrt((1 - threshold) / math.pi) * beyond
+    return apart * gaps[np.argmax(parted <= allowed)] / 2
+
+
+def fit_splits(unit: np.ndarray, directions: list[np.ndarray]) -> np.ndarray:
+    """Medians that halve a sample level by level, in the order of the nodes."""
+    node, thresholds = np.ones(len(unit), np.int64), np.zeros((1 << len(directions)) - 1)
+    for way in directions:
+        along = unit @ way
+        for n in np.unique(node):
+            thresholds[n - 1] = np.median(along[node == n])
+        node = node * 2 + (along > thresholds[node - 1])
+    return thresholds
+
+
+def descend(unit: np.ndarray, directions: list[np.ndarray], thresholds: np.ndarray, spill: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, node) for every node that a row reaches; each row has its own thresholds."""
+    row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
+    for way in directions:
+        beyond = (unit @ way)[row] - thresholds[row, node - 1]
+        left, right = beyond <= spill, beyond > -spill
+        row, node = np.r_[row[left], row[right]], np.r_[node[left] * 2, node[right] * 2 + 1]
+    return row, node
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees over vectors of one length: thresholds of their first levels and the width of the overlap."""
+
+    dims: int
+    spill: float
+    thresholds: list[np.ndarray]
+
+    def directions(self, tree: int, level: int, count: int) -> list[np.ndarray]:
+        return [direction(self.dims, tree, level + i) for i in range(count)]
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) for every leaf that a row reaches."""
-        row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
-        for direction, middle in zip(self.directions, self.thresholds):
-            beyond = (unit @ direction)[row] - middle[node]
-            left, right = beyond <= self.spill, beyond > -self.spill
-            row, node = np.r_[row[left], row[right]], np.r_[node[left] * 2, node[right] * 2 + 1]
-        return row, node
+        """(row, leaf code) for every leaf that a row reaches."""
+        rows, codes = [], []
+        for tree, splits in enumerate(self.thresholds):
+            ways = self.directions(tree, 0, int(math.log2(len(splits) + 1)))
+            row, node = descend(unit, ways, np.broadcast_to(splits, (len(unit), len(splits))), self.spill)
+            rows.append(row)
+            codes.append(node + ((tree + (self.dims << 8)) << 32))
+        return np.concatenate(rows), np.concatenate(codes)
 
 
-def grow_forest(sample: np.ndarray, rows: int, threshold: float) -> list[Tree]:
+def grow_forest(sample: np.ndarray, rows: int, threshold: float) -> Forest:
     """Trees with leaves of about LEAF_ROWS vectors, as far as the sample can tell thresholds."""
-    depth = max(0, min(math.ceil(math.log2(max(rows, 1) / LEAF_ROWS)), int(math.log2(max(len(sample) / LEAST_SAMPLE_LEAF, 1)))))
-    # The typical distance of two linked vectors along a random direction.
-    apart = math.sqrt(2 * (1 - threshold) / sample.shape[1])
-    return [Tree(sample, depth, 0.7 * apart, seed) for seed in range(TREES)]
+    wanted = max(0, math.ceil(math.log2(max(rows, 1) / LEAF_ROWS)))
+    depth = min(wanted, int(math.log2(max(len(sample) / LEAST_SAMPLE_LEAF, 1))))
+    dims = sample.shape[1]
+    return Forest(dims, spill_width(wanted, dims, threshold),
+                  [fit_splits(sample, [direction(dims, tree, level) for level in range(depth)]) for tree in range(TREES)])
+
+
+def _place(code: int) -> tuple[int, int, int]:
+    """(vector length, tree, level) of a leaf."""
+    return code >> 40, code >> 32 & 255, (code & FINAL - 1).bit_length() - 1
+
+
+def split_large_leaves(placed: DataFrame, forests: dict[int, Forest], path: str) -> DataFrame:
+    """``placed`` with the leaves of more than LARGE_LEAF vectors split until none is left that can be.
+
+    Leaves whose vectors lie too close together to be parted stay whole.
+    """
+
+    def fit(rows: pa.Table) -> pa.Table:
+        code = rows["leaf"][0].as_py()
+        dims, tree, level = _place(code)
+        unit, ways = unit_rows(vector_matrix(rows)[1]), forests[dims].directions(tree, level, MORE_LEVELS)
+        splits = fit_splits(unit, ways)
+        _, node = descend(unit, ways, np.broadcast_to(splits, (len(unit), len(splits))), forests[dims].spill)
+        useful = np.bincount(node).max() <= len(unit) / 2 and level + MORE_LEVELS < 31
+        return pa.table({"leaf": [code], "splits": pa.array([splits if useful else []], pa.list_(pa.float64()))})
+
+    def drop_further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            code, several = table["leaf"].to_numpy(), pc.list_value_length(table["splits"]).to_numpy() > 0
+            places, kind = np.unique([_place(int(c)) for c in code], axis=0, return_inverse=True)
+            for k, (dims, tree, level) in enumerate(places.tolist()):
+                part = table.filter(pa.array((kind.ravel() == k) & several))
+                if part.num_rows:
+                    ids, matrix = vector_matrix(part)
+                    splits = part["splits"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+                    row, node = descend(unit_rows(matrix), forests[dims].directions(tree, level, MORE_LEVELS), splits, forests[dims].spill)
+                    old = part["leaf"].to_numpy()[row]
+                    below = ((old & FINAL - 1) << MORE_LEVELS) + node - (1 << MORE_LEVELS)
+                    yield pa.RecordBatch.from_pydict({"id": ids[row], "old": old, "new": (old >> 32 << 32) + below})
+            whole = table.filter(pa.array(~several))
+            yield pa.RecordBatch.from_pydict({"id": whole["id"].to_numpy(), "old": whole["leaf"].to_numpy(), "new": whole["leaf"].to_numpy() | FINAL})
+
+    spark, step = placed.sparkSession, 0
+    while True:
+        posted = placed.select("id", "vector", F.explode("leaves").alias("leaf")).where(F.col("leaf").bitwiseAND(FINAL) == 0)
+        large = posted.groupBy("leaf").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > LARGE_LEAF)
+        if large.isEmpty():
+            return placed
+        step += 1
+        posted = posted.join(large, "leaf")
+        chosen = F.pmod(F.xxhash64("id", "leaf"), F.col("size")) < LEAF_SAMPLE
+        posted.where(chosen).select("id", "leaf", "vector").groupBy("leaf").applyInArrow(
+            fit, "leaf long, splits array<double>").write.parquet(f"{path}/splits-{step}")
+        splits = spark.read.parquet(f"{path}/splits-{step}")
+        moved = posted.join(splits, "leaf").select("id", "vector", "leaf", "splits").mapInArrow(drop_further, "id long, old long, new long")
+        moves = moved.groupBy("id").agg(F.collect_set("old").alias("left"), F.collect_list("new").alias("entered"))
+        leaves = F.when(F.col("left").isNull(), F.col("leaves")).otherwise(F.concat(F.array_except("leaves", "left"), "entered"))
+        placed.join(moves, "id", "left").withColumn("leaves", leaves).drop("left", "entered").write.parquet(f"{path}/placed-{step}")
+        placed = spark.read.parquet(f"{path}/placed-{step}")
 
 
 def _leaf_links(threshold: float):
@@ -99,7 +203,8 @@ def vector_copies(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
     reachable over links, the own one included. Vectors that are null, empty, zero or hold
     null or non-finite components link with nothing, nor do vectors of different lengths. Of
     rows with equal id the smallest vector counts; null ids are left out. An empty table gives
-    an empty result. The trees are fitted on at most SAMPLE_ROWS vectors and index all.
+    an empty result. The trees are fitted on at most SAMPLE_ROWS vectors, and about LEAF_SAMPLE of
+    each leaf that is split again, and index all.
     """
     spark = rows.sparkSession
     path = new_run_dir(spark, "vectors")
@@ -121,9 +226,7 @@ def vector_copies(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
             for n in np.unique(dims):
                 part = pa.Table.from_batches([batch]).filter(pa.array(dims == n))
                 unit = unit_rows(vector_matrix(part)[1])
-                reached = [tree.leaves(unit) for tree in forests[n]]
-                row = np.concatenate([r for r, _ in reached])
-                code = np.concatenate([leaf + ((t + (int(n) << 8)) << 32) for t, (_, leaf) in enumerate(reached)])
+                row, code = forests[n].leaves(unit)
                 order = np.lexsort((code, row))
                 ends = np.searchsorted(row[order], np.arange(part.num_rows + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(code[order]))
@@ -131,9 +234,9 @@ def vector_copies(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
 
     placed = distinct.mapInArrow(drop_down, "vector array<double>, id long, weight long, dims int, leaves array<long>")
     placed.write.parquet(f"{path}/placed")
-    placed = spark.read.parquet(f"{path}/placed").withColumn("leaf", F.explode("leaves"))
+    placed = split_large_leaves(spark.read.parquet(f"{path}/placed"), forests, path).withColumn("leaf", F.explode("leaves"))
     sizes = placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("size"))
-    tiles = in_tiles(placed.join(sizes, "leaf"), "leaf", F.col("size"), "id", 4 * LEAF_ROWS)
+    tiles = in_tiles(placed.join(sizes, "leaf"), "leaf", F.col("size"), "id", LARGE_LEAF)
     tiles.groupBy("leaf", "low", "high").applyInArrow(
         _leaf_links(threshold), "id long, links long, low_id long").write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")

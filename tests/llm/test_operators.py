@@ -136,6 +136,25 @@ def test_vector_copies_equal_brute_force(spark):
     assert found[9000]["kept"] and found[9001]["n_links"] == 0
 
 
+def test_large_leaves_are_split_until_too_dense(spark, monkeypatch):
+    for name, value in {"SAMPLE_ROWS": 200, "LEAF_ROWS": 32, "LARGE_LEAF": 128, "LEAF_SAMPLE": 60}.items():
+        monkeypatch.setattr(vector_copies, name, value)
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(1500, 24))
+    vectors = np.concatenate([base, base + rng.normal(size=base.shape) * 0.2, base[:1] + rng.normal(size=(400, 24)) * 0.01])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    steps = []
+    split = vector_copies.split_large_leaves
+    monkeypatch.setattr(vector_copies, "split_large_leaves", lambda placed, *rest: steps.extend([placed, split(placed, *rest)]) or steps[-1])
+    found = {r["vec_id"]: r for r in vector_copies.vector_copies(rows).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(vectors)
+    assert 0.98 * links <= sum(r["n_links"] for r in found.values()) <= links
+    assert all(found[i]["component_id"] == 0 for i in range(3000, 3400))
+    before, after = ([r["count"] for r in s.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect()] for s in steps)
+    assert np.median(after) <= 128 < np.median(before)
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark):
     rng = random.Random(4)
     counts = {n: rng.randrange(1, 30) for n in rng.sample(range(1, 101), 60)}
