@@ -1,4 +1,4 @@
-"""Connected components of link tables, on Spark and within one task."""
+"""Connected components of links within one task."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import sys
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from ..session import new_run_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -26,35 +22,3 @@ def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if (new == label).all():
             return label
         label = new
-
-
-def _stored(links: DataFrame) -> DataFrame:
-    path = new_run_dir(links.sparkSession, "links")
-    links.write.parquet(path)
-    return links.sparkSession.read.parquet(path)
-
-
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every child has one parent and no parent is a child."""
-    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("root")),
-                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("root")))).alias("e"))
-    nodes = ends.groupBy("e.node").agg(F.sum("e.up").alias("up"), F.max("e.root").alias("root"))
-    return nodes.where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("root") == 1))).isEmpty()
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b) that is not its component's smallest.
-
-    Large-star and small-star steps alternate until every node hangs on the smallest of its
-    component. Links are stored in the shared folder after each round, so a lost executor
-    costs one round at most. The number of rounds grows with the logarithm of the longest path.
-    """
-    links = _stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while not _is_forest_of_stars(links):
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = _stored(small.unionByName(least.withColumnRenamed("m", "b")).distinct())
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

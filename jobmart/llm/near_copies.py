@@ -24,9 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import stored
 from ..sources.tables import read_table
-from .components import connected_components, local_components
+from .components import local_components
 from .selective_joins import marked
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

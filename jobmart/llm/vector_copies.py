@@ -24,9 +24,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.components import connected_components
 from ..session import new_run_dir
 from ..sources.tables import read_table
-from .components import connected_components, local_components
+from .components import local_components
 from .near_copies import in_tiles
 from .vectors import clean_vectors, unit_rows, vector_matrix
 
