@@ -7,7 +7,8 @@ tokens go into sequences of bounded length; a new sequence repeats the open turn
 so a first turn that very many conversations share is split over tasks and sequences.
 
 Every turn (node) carries its token interval, its parent and the position of its first
-token. A token attends to its own node up to itself and to the intervals of all ancestors.
+token. A token attends to its own node up to itself and to the intervals of all ancestors;
+neighbouring intervals are one, so a long conversation has as many as it has branches before it.
 
 Template: ``<|turn|>role<|text|>text<|end|>``. Control strings inside roles and texts get a
 backslash after their first character (and one more if there are some already), which
@@ -63,6 +64,13 @@ def load_encoding(rank_file: str):
                              special_tokens={TURN: first, TEXT: first + 1, END: first + 2})
 
 
+def _joined(spans: list[tuple[int, int]], start: int, end: int) -> list[tuple[int, int]]:
+    """``spans`` with one more at the end; a span that starts where the last one ends prolongs it."""
+    if spans and spans[-1][1] == start:
+        return [*spans[:-1], (spans[-1][0], end)]
+    return [*spans, (start, end)]
+
+
 class _Sequence:
     """Tokens of one prefix tree under construction."""
 
@@ -80,7 +88,7 @@ class _Sequence:
             self.loss.append((text_start, len(self.tokens)))
         self.tokens.append(mark[END])
         up = self.nodes[parent] if parent >= 0 else None
-        attends = [*up[3], (up[0], up[1])] if up else []
+        attends = _joined(up[3], up[0], up[1]) if up else []
         first = sum(end - begin for begin, end in attends)
         self.positions += range(first, first + len(self.tokens) - start)
         self.nodes.append((start, len(self.tokens), parent, attends))
@@ -94,7 +102,8 @@ def format_conversations(conversations: DataFrame, rank_file: str | None = None,
     Rows of a conversation are ordered by turn, null first, ties by role and text; a repeated
     row is a repeated turn. Null roles and texts count as empty. Null conv_ids form one
     conversation. A sequence ends after the conversation that takes it past ``max_tokens``.
-    ``rank_file`` defaults to the byte-level ranks in the folder TOKENIZER_DIR.
+    ``rank_file`` defaults to the byte-level ranks in the folder TOKENIZER_DIR. An empty table
+    gives an empty result.
     """
     turn = F.struct(F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))

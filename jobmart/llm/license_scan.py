@@ -50,6 +50,18 @@ TEMPLATES = (
     Template("mit", "permission is hereby granted free of charge", "permission is hereby granted"),
     Template("bsd", "redistribution and use in source and binary forms", "redistribution and use"),
     Template("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    Template("mit", "the above copyright notice and this permission notice shall be included in all copies", "this permission notice shall be included"),
+    Template("apache", "you may not use this file except in compliance with the license", "this file except in compliance"),
+    Template("gpl", "this program is free software you can redistribute it and or modify it", "free software you can redistribute it"),
+    Template("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    Template("agpl", "under the terms of the gnu affero general public license", "affero general public license"),
+    Template("bsd", "neither the name of the copyright holder nor the names of its contributors", "nor the names of its contributors"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose", "and or distribute this software for any purpose"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template("zlib", "altered source versions must be plainly marked as such", "altered source versions must be plainly marked"),
+    Template("boost", "distributed under the boost software license version 1 0", "boost software license"),
+    Template("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    Template("cc0", "dedicated to the public domain under creative commons cc0 1 0 universal", "cc0 1 0 universal"),
 )
 
 
@@ -61,14 +73,14 @@ def split_words(text: Column) -> Column:
 def word_rarity(text: DataFrame, templates) -> dict[str, float]:
     """Inverse document frequency of every template word, over all rows of the one column ``text``.
 
-    A document counts for a word if the word stands in it as a whole. One row of counts
-    leaves the executors, as wide as the template vocabulary.
+    A document counts for a word if the word stands in it as a whole. At most one count per
+    template word leaves the executors; the empty word counts all documents.
     """
     vocabulary = sorted({w for t in templates for w in t.words})
     known = F.array_intersect(split_words(F.col(text.columns[0])), F.array(*map(F.lit, vocabulary)))
-    row = text.select(known.alias("known")).agg(
-        F.count(F.lit(1)), *[F.count_if(F.array_contains("known", w)) for w in vocabulary]).first()
-    return {w: math.log((row[0] + 1) / (n + 1)) + 1e-2 for w, n in zip(vocabulary, row[1:])}
+    counts = text.select(F.explode(F.array_append(known, "")).alias("word")).groupBy("word").count()
+    found = {r["word"]: r["count"] for r in counts.collect()}
+    return {w: math.log((found.get("", 0) + 1) / (found.get(w, 0) + 1)) + 1e-2 for w in vocabulary}
 
 
 def _rare_places(template: Template, rarity: dict[str, float], most: int) -> list[tuple[str, int]]:

@@ -34,6 +34,24 @@ def test_license_places(spark):
     assert rows[3]["first_word"] is None and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_every_license_template_is_found_in_place(spark):
+    # Made-up files: each template's text, the same with a foreign word in its key phrase, and its words in reverse.
+    templates = license_scan.TEMPLATES
+    texts = []
+    for t in templates:
+        broken = t.words[:t.at + 1] + ["other"] + t.words[t.at + 1:]
+        texts += [f"// {t.text.upper()}, and more", " ".join(broken), " ".join(reversed(t.words))]
+    rows = license_scan.scan_licenses(spark.createDataFrame([(i, x, "x") for i, x in enumerate(texts)], DOCS)).orderBy("doc_id").collect()
+
+    def labels(text):
+        words = " " + " ".join("".join(c if c.isalnum() else " " for c in text.lower()).split()) + " "
+        return {t.label for t in templates if f" {t.phrase} " in words}
+    for i, (text, row) in enumerate(zip(texts, rows)):
+        found = set(filter(None, row["labels"].split(",")))
+        assert found == labels(text), text
+        assert i % 3 or (templates[i // 3].label in found and row["score"] == pytest.approx(1))
+
+
 def test_license_words_are_counted_whole(spark):
     # Made-up texts: "under" stands in one of them, and inside longer words in two.
     texts = ["under cc by", "thunder", "the sunder of it", None]
@@ -82,10 +100,28 @@ def test_chats_come_back(spark):
     assert rows[1]["n_turns"] == 2 and rows[1]["loss_chars"] == len("</s>\\<|end|>") and rows[2]["loss_chars"] == 0
     assert rows[1]["turns_sha256"] == __import__("hashlib").sha256(b"user\nhi [INST]\nassistant\n</s>\\<|end|>\n").hexdigest()
     assert rows[None]["loss_chars"] == len("<\\|turn|>")
+    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert chat_trees.format_conversations(empty).count() == 0
     for text in ("<|turn|>", "<\\|turn|>", "<\\\\/s>", "[/INST]"):
         assert chat_trees.unescape(chat_trees.escape(text)) == text != chat_trees.escape(text)
 
 
+def test_long_chats_attend_to_few_intervals(spark):
+    # Made-up chats: 400 shared turns, then two endings; the second ending can't see the first.
+    shared = [(c, t, "user" if t % 2 else "assistant", f"turn {t}") for c in (1, 2) for t in range(400)]
+    turns = shared + [(c, 400 + t, "assistant", f"end {c} {t}") for c in (1, 2) for t in range(3)]
+    sequences = chat_trees.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1))
+    row = max(sequences.collect(), key=lambda r: len(r["nodes"]))
+    assert len(row["nodes"]) in (403, 406) and max(len(n["attends"]) for n in row["nodes"]) <= 2
+    for node in row["nodes"]:
+        seen, up = 0, node["parent"]
+        while up >= 0:
+            seen, up = seen + row["nodes"][up]["end"] - row["nodes"][up]["start"], row["nodes"][up]["parent"]
+        assert seen == sum(a["end"] - a["start"] for a in node["attends"]) == row["positions"][node["start"]]
+    found = {r["conv_id"]: r for r in chat_trees.read_back(sequences).collect()}
+    assert all(found[c]["n_turns"] == 403 and found[c]["loss_chars"] == sum(len(t[3]) for t in turns if t[0] == c and t[2] == "assistant") for c in (1, 2))
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(3)
     base = [[f"w{rng.randrange(10_000)}" for _ in range(80)] for _ in range(12)]
