@@ -206,10 +206,13 @@ def _places(plan: list[tuple[int, dict[int, int]]]) -> dict[int, tuple[np.ndarra
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with sequence_id and offset. ``pieces`` must read stored rows, as it is read twice.
 
-    To number the pieces of a length without gathering them in one task, they are dealt into
+    Pieces that fill a sequence are one each and aren't shuffled; their numbers are negative. To
+    number the others of a length without gathering them in one task, they are dealt into
     buckets, whose sizes (at most ``size`` times BUCKETS numbers) give each bucket's first number.
     """
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(BUCKETS)))
+    full = pieces.where(F.col("length") == size).withColumns({
+        "sequence_id": F.lit(-1).cast("long") - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    dealt = pieces.where(F.col("length") < size).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(BUCKETS)))
     sizes = dealt.groupBy("length", "bucket").count().toPandas().sort_values(["length", "bucket"])
     places = _places(plan_sequences(sizes.groupby("length")["count"].sum().to_dict(), size))
     first = {k: v for k, v in zip(zip(sizes["length"], sizes["bucket"]),
@@ -229,8 +232,9 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
                 sequence[rows], offset[rows] = base[i] + k // copies[i], at[i] + k % copies[i] * value
             yield frame.assign(sequence_id=sequence, offset=offset)
 
-    return dealt.withColumn("number", F.row_number().over(within)).mapInPandas(
+    packed = dealt.withColumn("number", F.row_number().over(within)).mapInPandas(
         place, PIECES + ", sequence_id long, offset long")
+    return packed.unionByName(full)
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, size: int = SEQUENCE_TOKENS) -> DataFrame:
