@@ -22,6 +22,12 @@ def composed(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def all_composed(lists: pd.Series) -> pd.Series:
+    """Composed form of each text in each list; nulls stay null."""
+    return lists.map(lambda ts: None if ts is None else [None if t is None else unicodedata.normalize("NFC", t) for t in ts])
+
+
 @F.pandas_udf(ArrayType(StringType()))
 def distinct_words(texts: pd.Series) -> pd.Series:
     """Distinct runs of letters and digits in lower case; null has none."""

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from jobmart.plans import contrast, entities, evaluation
+from tests.traffic import moved_bytes
 
 TERMS = [(1, "hard_skill", "SQL", "SQL"), (2, "hard_skill", "SQL Server ", "SQL Server"), (3, "hard_skill", "C++", "C++"), (4, "hard_skill", "React.js", "ReactJS"),
          (5, "hard_skill", "react", "ReactJS"), (6, "soft_skill", "Làm việc nhóm", "Teamwork"), (7, "education", "Thạc sĩ", "Master"), (8, "education", "Cao đẳng", "College"),
@@ -76,3 +77,15 @@ def test_contrast_pairs_score_apart(spark):
     assert contrast.contrast_pairs(rows, size=2).count() == 2
     alone = contrast.contrast_pairs(rows.where("job_id = 'j0'")).first()
     assert alone["positive_resume"] and alone["negative_resume"] is None
+
+
+def test_contrast_pairs_leave_texts_in_place(tmp_path):
+    """Descriptions of 4,000 made-up postings take 8 MB; only those of the chosen ones are moved."""
+    job = """
+from jobmart.plans.contrast import contrast_pairs
+text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(32)])
+rows = spark.range(4000).select(F.concat(F.lit("j"), "id").alias("job_id"), F.lit("Role").alias("job_title"), text.alias("job_description"),
+    F.lit(2.0).alias("experience_years"), F.array(F.concat(F.lit("s"), F.col("id") % 9), F.concat(F.lit("t"), F.col("id") % 7)).alias("skills"))
+assert len(contrast_pairs(rows, size=20).collect()) == 20
+"""
+    assert moved_bytes(job, str(tmp_path)) < 1_000_000
