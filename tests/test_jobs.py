@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +98,37 @@ def test_text_search(spark):
                      (4, 2, "d2", round(np.sqrt(java_weight) / length, 6)), (4, 3, "d3", round(np.sqrt(java_weight) / length, 6))]
 
 
+def test_text_search_equals_scoring_all(spark):
+    """Made-up texts of 1 to 60 words, some of them frequent: leaving out common words loses no result."""
+    draw = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(x)}" for x in draw.zipf(1.3, draw.integers(1, 60)) % 400) for _ in range(700)]
+    documents, questions = [(f"d{i}", t) for i, t in enumerate(texts[:600])], [(i, t) for i, t in enumerate(texts[600:])]
+    held = [(d, set(t.split())) for d, t in documents]
+    counts = Counter(w for _, words in held for w in words)
+    square = {w: np.log(len(held) / n) ** 2 for w, n in counts.items()}
+    length = {d: np.sqrt(sum(square[w] for w in words)) for d, words in held}
+    expected = []
+    for i, text in questions:
+        asked = set(text.split()) & square.keys()
+        own = np.sqrt(sum(square[w] for w in asked))
+        scores = [(-round(sum(square[w] for w in asked & words) / (own * length[d]), 6), d) for d, words in held if asked & words]
+        expected += [(i, rank, d, -score) for rank, (score, d) in enumerate(sorted(scores)[:3], 1)]
+    found = search.search_texts(spark.createDataFrame(questions, "question_id long, question string"),
+                                spark.createDataFrame(documents, "doc_id string, content string"), block_rows=250, question_rows=60)
+    assert [tuple(r) for r in found.orderBy("question_id", "rank").collect()] == expected
+
+
+def test_text_search_looks_up_rare_words_first(monkeypatch):
+    """Of 2,000 made-up documents with a common word, only the five with the rare one are looked at."""
+    words = [np.array([1, 2, 10 + i]) if i < 5 else np.array([2, 10 + i]) for i in range(2000)]
+    block = search._Block(pd.DataFrame({"id": [f"d{i:04}" for i in range(2000)], "words": words, "length": 7.0}))
+    shared, looked = block._shared, []
+    monkeypatch.setattr(block, "_shared", lambda w, ends, squares: looked.append((ends - block.start[w]).sum()) or shared(w, ends, squares))
+    rows, scores = block.best(np.array([1, 2]), np.array([30.0, 0.5]), np.sqrt(30.5), 3)
+    assert list(block.ids[rows]) == ["d0000", "d0001", "d0002"] and sum(looked) == 5
+    assert scores == pytest.approx([np.sqrt(30.5) / 7] * 3, abs=1e-6)
+
+
 def test_approximate_search_finds_most_neighbours(spark, sf001):
     tables = [spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("resumes", "job_vectors")]
     keys = {"query_key": "resume_id", "doc_key": "doc_id"}
