@@ -14,6 +14,7 @@ Pieces are then numbered within their length and look up their place in the plan
 from __future__ import annotations
 
 import os
+import struct
 import sys
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -41,6 +42,26 @@ BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _KnownWords(dict):
+    """Little-endian unsigned 32-bit ids of words, found when a word is first looked up."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        # A full stop or comma after a letter is a token of its own.
+        # The letter must stay one in lower case: that of a dotted capital I ends with a mark, which joins the stop.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2:-1].lower()[-1:].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Token ids of texts, encoding every distinct word once while it is remembered.
 
@@ -53,24 +74,12 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.known = _KnownWords(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
         # The tokenizer lowers all letters; doing so for A-Z beforehand leaves fewer distinct words.
-        words = [t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" ") for t in texts]
-        new = {w for ws in words for w in ws if w not in self.known}
-        if len(self.known) + 2 * len(new) > KNOWN_WORDS:
-            self.known.clear()
-            new = {w for ws in words for w in ws}
-        # A full stop or comma after a letter is a token of its own.
-        # The letter must stay one in lower case: that of a dotted capital I ends with a mark, which joins the stop.
-        ended = {w for w in new if w[-1:] in (".", ",") and w[-2:-1].isalpha() and w[-2:-1].lower()[-1:].isalpha()}
-        plain = [w for w in (new - ended) | {w[:-1] for w in ended} | {".", ","} if w not in self.known]
-        found = self.tokenizer.encode_batch(plain, add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(plain, found))
-        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended])
-        return [b"".join([self.known[w] for w in ws]) for ws in words]
+        return [b"".join(map(self.known.__getitem__, t.encode("utf-8", "replace").lower().decode().replace("\n", " ").split(" "))) for t in texts]
 
 
 def process_encoder(tokenizer_file: str) -> WordEncoder:
