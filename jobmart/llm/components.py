@@ -22,3 +22,8 @@ def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         if (new == label).all():
             return label
         label = new
+
+
+def with_links(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` of ``local_components`` after more links a-b, so that they needn't all be held at once."""
+    return local_components(len(label), np.concatenate([np.arange(len(label)), a]), np.concatenate([label, b]))

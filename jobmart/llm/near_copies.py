@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import stored
 from ..sources.tables import read_table
-from .components import local_components
+from .components import with_links
 from .selective_joins import marked
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -128,17 +128,21 @@ def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         flat, owner = keys.flatten().to_numpy(), np.repeat(np.arange(n), np.diff(keys.offsets.to_numpy()))
         signature = -np.arange(1, n * COORDINATES + 1).reshape(n, COORDINATES)  # unshared keys equal nothing
         signature[owner, flat & 31] = flat
-        found, gap, rows = [], 1, np.arange(n)
+        label, found, waiting, gap, rows = np.arange(n), [np.zeros((2, 0), np.int64)], 0, 1, np.arange(n)
         while len(rows := rows[rows + gap < n]):
             rows = rows[(tile[:, rows] == tile[:, rows + gap]).all(axis=0)]
-            pair = rows[~across[rows] | (side[rows] != side[rows + gap])]
-            for at in range(0, len(pair), 65_536):
-                part = pair[at:at + 65_536]
+            # Rows that are linked already needn't be compared.
+            pair = rows[(~across[rows] | (side[rows] != side[rows + gap])) & (label[rows] != label[rows + gap])]
+            for at in range(0, len(pair), 4_096):
+                part = pair[at:at + 4_096]
                 hit = part[(signature[part] == signature[part + gap]).sum(axis=1) >= MATCHES]
-                found.append(np.stack([hit, hit + gap]))
+                if len(hit):
+                    found.append(np.stack([hit, hit + gap]))
+                    waiting += len(hit)
+            if waiting > n:
+                label, found, waiting = with_links(label, *np.concatenate(found, axis=1)), found[:1], 0
             gap += 1
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        label = local_components(n, a, b)
+        label = with_links(label, *np.concatenate(found, axis=1))
         child = np.flatnonzero(label != np.arange(n))
         pairs = np.unique(np.stack([doc[child], doc[label[child]]]), axis=1)
         return pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
@@ -166,16 +170,21 @@ def _confirm(similarity: int):
         order = np.argsort(column, kind="stable")
         column, owner = column[order], np.repeat(np.arange(len(sets)), sizes)[order]
         common = np.zeros((len(sets), len(sets)), np.float32)
-        for first in range(0, column[-1] + 1, 2048):
-            a, b = np.searchsorted(column, [first, first + 2048])
-            held = np.zeros((len(sets), min(2048, column[-1] + 1 - first)), np.float32)
+        product = np.empty_like(common)
+        for first in range(0, column[-1] + 1, 1024):
+            a, b = np.searchsorted(column, [first, first + 1024])
+            held = np.zeros((len(sets), min(1024, column[-1] + 1 - first)), np.float32)
             held[owner[a:b], column[a:b] - first] = 1
-            common += held @ held.T
-        union = sizes[:, None] + sizes - common
-        near = np.triu(100 * common >= similarity * union, 1)
-        if rows["low"][0].as_py() != rows["high"][0].as_py():
-            near &= side[:, None] != side
-        label = local_components(len(sets), *np.nonzero(near))
+            common += np.matmul(held, held.T, out=product)
+        across = rows["low"][0].as_py() != rows["high"][0].as_py()
+        label = np.arange(len(sets))
+        for at in range(0, len(sets), 128):  # some rows at a time: a large group's links take many times the memory of its rows
+            part = slice(at, at + 128)
+            near = np.triu(100 * common[part] >= similarity * (sizes[part, None] + sizes - common[part]), at + 1)
+            if across:
+                near &= side[part, None] != side
+            a, b = np.nonzero(near)
+            label = with_links(label, a + at, b)
         child = np.flatnonzero(label != np.arange(len(sets)))
         return pa.table({"a": doc[child], "b": doc[label[child]]})
 

@@ -37,30 +37,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 BUCKETS = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class _KnownWords(dict):
-    """Little-endian unsigned 32-bit ids of words, found when a word is first looked up."""
+    """Little-endian unsigned 32-bit ids of words, found when a word is first looked up.
+
+    At most KNOWN_WORDS are remembered, in two halves. When the newer half is full, it replaces the
+    older one, so words that come up again and again stay known and rare ones are forgotten.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        # A full stop or comma after a letter is a token of its own.
-        # The letter must stay one in lower case: that of a dotted capital I ends with a mark, which joins the stop.
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2:-1].lower()[-1:].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) >= KNOWN_WORDS:
+        ids = self.older.get(word) or self._encoded(word)
+        if len(self) >= KNOWN_WORDS // 2:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def _encoded(self, word: str) -> bytes:
+        # A full stop or comma after a letter is a token of its own.
+        # The letter must stay one in lower case: that of a dotted capital I ends with a mark, which joins the stop.
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha() and word[-2:-1].lower()[-1:].isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
 
 class WordEncoder:
     """Token ids of texts, encoding every distinct word once while it is remembered.

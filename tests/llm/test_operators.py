@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +216,40 @@ def test_packing_is_gapless_and_close_to_the_bound(spark):
         assert end <= 64
 
 
+def test_known_words_are_bounded_and_frequent_ones_stay(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    asked, encode = [], encoder.known._encoded
+    monkeypatch.setattr(encoder.known, "_encoded", lambda word: asked.append(word) or encode(word))
+    for i in range(100):
+        text = f"often w{i}x"
+        assert encoder.encode([text]) == [np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+        assert len(encoder.known) + len(encoder.known.older) <= 20
+    assert asked.count("often") == 1
+
+
+def test_large_groups_of_near_copies_take_little_memory():
+    def most_mb(compare):
+        tracemalloc.start()
+        links = compare()
+        most = tracemalloc.get_traced_memory()[1] / 1e6
+        tracemalloc.stop()
+        return links, most
+
+    # Made-up documents of two blocks, each with 99 shingles that all have and one of its own.
+    n = 2048
+    side = np.arange(n) % 2
+    block = {"row_id": np.arange(n), "side": side, "low": np.zeros(n, int), "high": np.ones(n, int)}
+    sets = [np.r_[np.arange(99), 1000 + i].astype(np.uint64).tobytes() for i in range(n)]
+    links, most = most_mb(lambda: near_copies._confirm(80)(pa.table(block | {"shingles": pa.array(sets, pa.binary())})))
+    assert links.num_rows == n - 1 and set(links["b"].to_pylist()) == {0} and most < 80
+
+    keys = pa.array([list(range(near_copies.COORDINATES))] * n, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_pydict(block | {"key": np.zeros(n, int), "keys": keys})
+    links, most = most_mb(lambda: list(near_copies._count_collisions(iter([batch]))))
+    assert sum(x.num_rows for x in links) == n - 1 and most < 20
+
+
 @pytest.mark.parametrize("query, label, cut", [(toxicity.toxicity_scores, "toxic", 0.7), (quality.quality_scores, "quality", 0.3)])
 def test_classifiers_on_held_out_labels(spark, sf001, query, label, cut):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
