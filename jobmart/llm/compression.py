@@ -10,9 +10,11 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import limit_batches
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -74,6 +76,7 @@ def sizer(dictionary: bytes, **settings) -> zstandard.ZstdCompressor:
 
 def score_column(model, text: Column) -> Column:
     """Score of each text; ``model`` has ``measurer()``, made once per task, and ``calibration``."""
+    limit_batches(SparkSession.active())
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

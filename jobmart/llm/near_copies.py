@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from ..session import stored
+from ..session import limit_batches, stored
 from ..sources.tables import read_table
 from .components import with_links
 from .selective_joins import marked
@@ -75,6 +75,7 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
 
 def sketch(documents: DataFrame, words: int) -> DataFrame:
     """Set size, fingerprint of the set and signature keys (coordinate in the lowest five bits)."""
+    limit_batches(documents.sparkSession)
     factors = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

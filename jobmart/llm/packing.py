@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import new_run_dir
+from ..session import limit_batches, new_run_dir
 from ..sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,6 +107,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | None = None, size:
     A null text is empty and has the end id alone. ``tokenizer_file`` defaults to the word
     tokenizer in the folder TOKENIZER_DIR.
     """
+    limit_batches(documents.sparkSession)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = process_encoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         end, width = np.array([END_ID], "<u4").tobytes(), size * 4

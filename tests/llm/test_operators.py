@@ -4,6 +4,7 @@ import os
 import random
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from jobmart.llm import byte_pairs, chat_trees, license_scan, near_copies, nearest, packing, quality, toxicity, url_filter, vector_copies
+from jobmart.llm.compression import score_column
 
 DOCS = "doc_id long, text string, extra string"
 
@@ -250,6 +252,22 @@ def test_large_groups_of_near_copies_take_little_memory():
     assert sum(x.num_rows for x in links) == n - 1 and most < 20
 
 
+def test_long_texts_reach_tasks_a_few_at_a_time(spark):
+    # Made-up texts, 20 MB in one partition; each one's score is the length of all texts of its batch.
+    docs = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("long "), 2000).alias("text"))
+    model = SimpleNamespace(measurer=lambda: len, calibration=SimpleNamespace(score=lambda sizes: np.full(len(sizes), sizes.sum())))
+    assert docs.select(score_column(model, F.col("text")).alias("n")).agg(F.max("n")).first()[0] < 8_000_000
+
+
+@pytest.mark.parametrize("step", [lambda docs: near_copies.sketch(docs, 5), packing.token_pieces])
+def test_text_steps_limit_batches_unless_told_otherwise(spark, step):
+    size, own, other = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    own.conf.set(size, "1m")
+    for session in (own, other):
+        step(session.range(1).selectExpr("id AS row_id", "id AS doc_id", "'a' AS text"))
+    assert (own.conf.get(size), other.conf.get(size)) == ("1m", "4m")
+
+
 @pytest.mark.parametrize("query, label, cut", [(toxicity.toxicity_scores, "toxic", 0.7), (quality.quality_scores, "quality", 0.3)])
 def test_classifiers_on_held_out_labels(spark, sf001, query, label, cut):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
