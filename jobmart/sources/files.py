@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.skills import TRIM
-from ..session import stored
+from ..session import small_files, stored
 
 # As crawlers write them: quotes doubled, line breaks kept inside quotes.
 CSV_FORMAT = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -80,9 +80,11 @@ def read_csv_files(spark: SparkSession, path: str) -> tuple[list[DataFrame], Dat
 def read_text_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(file, text, line_count) per file with any text, and the files without.
 
-    Lines are trimmed, blank ones dropped and the rest joined by line feeds again.
+    Lines are trimmed, blank ones dropped and the rest joined by line feeds again. The result is
+    stored, so that the many small files are opened once.
     """
     lines = F.filter(F.transform(F.split("text", "\n"), lambda x: F.regexp_replace(x, TRIM, "")), lambda x: x != "")
     files = whole_files(spark, path).select("file", lines.alias("lines"))
-    return (files.where("size(lines) > 0").select("file", F.array_join("lines", "\n").alias("text"), F.size("lines").alias("line_count")),
-            files.where("size(lines) = 0").select("file", F.lit("no text").alias("reason")))
+    with small_files(spark):
+        texts = stored(files.select("file", F.array_join("lines", "\n").alias("text"), F.size("lines").alias("line_count")), "texts")
+    return texts.where("line_count > 0"), texts.where("line_count = 0").select("file", F.lit("no text").alias("reason"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.replies import first_object
 from jobmart.operators.positions import with_positions
 from jobmart.plans import imports
-from jobmart.session import new_run_dir
+from jobmart.session import new_run_dir, small_files
 from jobmart.sinks.lake import Lake
 
 
@@ -57,6 +57,28 @@ def test_text_files_are_cleaned(spark, lake, tmp_path):
     assert lake.count(imports.IMPORT_REJECTS) >= 1
 
 
+def test_text_files_are_opened_once(spark, lake, tmp_path):
+    files = put(tmp_path / "texts", {"1.txt": "a\n\nb", "2.txt": "a\n\nb", "3.txt": "\n \t\n"})
+    found = imports.import_postings(spark, files, lake)
+    assert not [f for f in found.inputFiles() if f.endswith(".txt")]
+    assert sorted(map(tuple, found.collect())) == [(1, "a\nb", 2), (2, "a\nb", 2)]
+    assert [(r["file"][-5:], r["line"], r["reason"]) for r in lake.read(imports.IMPORT_REJECTS).collect()] == [("3.txt", None, "no text")]
+
+
+def test_settings_for_small_files_end_with_the_read(spark):
+    cost = "spark.sql.files.openCostInBytes"
+    with small_files(spark):
+        assert spark.conf.get(cost) == "256k"
+    assert spark.conf.get(cost, None) is None
+    spark.conf.set(cost, "1m")
+    try:
+        with small_files(spark):
+            assert spark.conf.get(cost) == "1m"
+        assert spark.conf.get(cost) == "1m"
+    finally:
+        spark.conf.unset(cost)
+
+
 def test_queue_keeps_the_first_seen_order(spark, tmp_path):
     lists = put(tmp_path / "lists", {"0.txt": " u3 \n\nu1\nu3\n", "1.txt": "u2\r\n u1\nu0\nu4", "2.txt": "\n"})
     crawled = spark.createDataFrame([("u1", True), ("u0", False)], "url string, success boolean")
