import_crawl_files: read and parse the crawlers' files once

Symptom: The import cost 668 JVM seconds per GB of input and went over the same files up to three times.
Evidence: Rejected records, documents without a list and the result were three jobs that each read the files and parsed their JSON again; filters on parsed fields repeated the parsing within a job. 798 MB of text were read for 310 MB of files.
Fix: A document without a list now stays in the same table with its reason, and the parsed records are stored once; rejects and result are read from there, by column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1125 -> 611 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 4.89 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5274 -> 2116 s, shuffle 11.37 -> 11.37 GB, spill 0.00 -> 0.00 GB, read 58.05 -> 29.38 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1034 -> 583 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 4.89 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -32,14 +32,15 @@ def import_crawl_files(spark: SparkSession, documents: str, lines: str, lake: La
     ``documents`` holds board A's JSON documents, ``lines`` board B's JSON lines. Blank lines are
     skipped; anything else that isn't a JSON object is rejected.
     """
-    records, bad_files = read_json_documents(spark, documents)
-    listed = read_lines(spark, lines).where(F.trim("line") != "").select("file", F.col("line").alias("value"))
-    both = records.withColumn("topic", F.lit(BOARD_A)).unionByName(listed.withColumn("topic", F.lit(BOARD_B)))
-    parsed = parse_messages(both).withColumn("reason", reject_reason())
+    listed = read_lines(spark, lines).where(F.trim("line") != "").select("file", F.col("line").alias("value"), F.lit(None).cast("string").alias("reason"))
+    both = read_json_documents(spark, documents).withColumn("topic", F.lit(BOARD_A)).unionByName(listed.withColumn("topic", F.lit(BOARD_B)))
+    parsed = parse_messages(both).withColumn("reason", F.coalesce("reason", reject_reason()))
     unusable = F.coalesce(F.col("reason") != "missing_url", F.lit(False))
-    _reject(lake, parsed.where(unusable).select("file", F.col("value").alias("line"), "reason"))
-    _reject(lake, bad_files)
-    return parsed.where(~unusable).select(*RAW_COLUMNS)
+    # Parsing costs the most, so rejects and records come from one stored pass over the files.
+    read = stored(parsed.select("file", F.when(unusable, F.col("value")).alias("line"), F.when(unusable, F.col("reason")).alias("reason"),
+                                *RAW_COLUMNS), "crawled")
+    _reject(lake, read.where("reason is not null"))
+    return read.where("reason is null").select(*RAW_COLUMNS)
 
 
 def import_courses(spark: SparkSession, online: str, faculty: str, lake: Lake) -> DataFrame:

@@ -25,19 +25,22 @@ def whole_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text"))
 
 
-def read_json_documents(spark: SparkSession, path: str, list_key: str = "jobs") -> tuple[DataFrame, DataFrame]:
-    """(records, rejected files) of JSON documents that are a list of records or hold one under ``list_key``.
+def read_json_documents(spark: SparkSession, path: str, list_key: str = "jobs") -> DataFrame:
+    """(file, value, reason) of JSON documents that are a list of records or hold one under ``list_key``.
 
-    ``value`` is a record's JSON text; a document's other keys are ignored. A document is read by
-    one task, so a crawler should write many files of moderate size.
+    ``value`` is a record's JSON text; a document's other keys are ignored. A document without such
+    a list is one row with a reason and no value. A document is read by one task, so a crawler
+    should write many files of moderate size.
     """
     files = whole_files(spark, path)
     body = F.regexp_replace("text", TRIM, "")
     bare = F.from_json(body, "array<string>")
     keyed = F.from_json(body, f"struct<`{list_key}`: array<string>>")[list_key]
     read = files.select("file", F.when(body.startswith("["), bare).otherwise(keyed).alias("records"))
-    return (read.select("file", F.explode("records").alias("value")),
-            read.where("records is null").select("file", F.lit("no list of records").alias("reason")))
+    read = read.withColumn("reason", F.when(F.col("records").isNull(), F.lit("no list of records")))
+    # An empty list gives a row without a place and has nothing to reject.
+    return read.select("file", "reason", F.posexplode_outer("records").alias("place", "value")).where(
+        "place is not null or reason is not null").select("file", "value", "reason")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -39,6 +39,19 @@ def test_crawl_files_of_both_layouts(spark, lake, tmp_path):
         ("1.jsonl", "[1]", "not_object"), ("2.jsonl", "null", "not_object")]))
 
 
+def test_crawl_files_are_parsed_once(spark, lake, tmp_path):
+    documents = put(tmp_path / "a", {"1.json": '[null, {"url": "a1"}, {"url": "a1"}, 7]', "2.json": '{"jobs": []}', "3.json": " ", "4.json": '{"jobs": null}'})
+    lines = put(tmp_path / "b", {"1.jsonl": '{"url": null}\n{"url": "b1"}x'})
+    found = imports.import_crawl_files(spark, documents, lines, lake)
+    rejects = lake.read(imports.IMPORT_REJECTS).select(F.regexp_extract("file", "[^/]+$", 0), "line", "reason").collect()
+    assert sorted(map(repr, map(tuple, found.select("topic", "url").collect()))) == sorted(map(repr, [
+        ("board_a", "a1"), ("board_a", "a1"), ("board_b", None)]))
+    assert sorted(map(repr, map(tuple, rejects))) == sorted(map(repr, [
+        ("1.json", None, "null_value"), ("1.json", "7", "not_object"), ("3.json", None, "no list of records"), ("4.json", None, "no list of records"),
+        ("1.jsonl", '{"url": "b1"}x', "not_json")]))
+    assert not [f for f in found.inputFiles() if f.endswith((".json", ".jsonl"))]
+
+
 def test_courses_with_different_headers(spark, lake, tmp_path):
     online = put(tmp_path / "online", {
         "1.csv": 'Title,Organization,Skills,Ratings,Difficulty,Type,course_url\n"A, ""b""\nc", Org ,s1,4.7,,Course,u1\nx\n,Org,s,1,2,3,u2\nT,O,s,,,,',
