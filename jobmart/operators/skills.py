import_crawl_files: trim whole documents at their ends only

Symptom: With the files read once, reading and parsing them was still the slowest stage of the import, with 27 CPU seconds for 310 MB of text.
Evidence: White space around a document was removed by a pattern that tests every character of it; trimming and parsing all documents alone took 3.1 s with it and 1.5 s without.
Fix: btrim takes off the same characters from the ends. Broken characters are replaced first, as the pattern did, so the same documents are accepted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1125 -> 611 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 4.89 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5274 -> 2116 s, shuffle 11.37 -> 11.37 GB, spill 0.00 -> 0.00 GB, read 58.05 -> 29.38 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1034 -> 583 s, shuffle 1.90 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 9.66 -> 4.89 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TRIM = r"(?U)^\s+|\s+$"
+# What TRIM takes off, for btrim: it looks at a text's ends only, the pattern at every character.
+SPACES = "\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def clean(s: Column) -> Column:

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.skills import TRIM
+from ..operators.skills import SPACES, TRIM
 from ..session import small_files, stored
 
 # As crawlers write them: quotes doubled, line breaks kept inside quotes.
@@ -33,7 +33,7 @@ def read_json_documents(spark: SparkSession, path: str, list_key: str = "jobs")
     should write many files of moderate size.
     """
     files = whole_files(spark, path)
-    body = F.regexp_replace("text", TRIM, "")
+    body = F.btrim(F.make_valid_utf8("text"), F.lit(SPACES))
     bare = F.from_json(body, "array<string>")
     keyed = F.from_json(body, f"struct<`{list_key}`: array<string>>")[list_key]
     read = files.select("file", F.when(body.startswith("["), bare).otherwise(keyed).alias("records"))

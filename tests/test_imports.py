@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.replies import first_object
 from jobmart.operators.positions import with_positions
+from jobmart.operators.skills import SPACES, TRIM
 from jobmart.plans import imports
 from jobmart.session import new_run_dir, small_files
 from jobmart.sinks.lake import Lake
@@ -52,6 +53,20 @@ def test_crawl_files_are_parsed_once(spark, lake, tmp_path):
     assert not [f for f in found.inputFiles() if f.endswith((".json", ".jsonl"))]
 
 
+def test_both_ways_to_trim_agree(spark):
+    texts = [(f"{c}a{c}b{c}{c}",) for c in map(chr, [*range(0xD800), *range(0xE000, 0x10000)])] + [("",), (" \n",), (None,)]
+    trimmed = spark.createDataFrame(texts, "text string").select(F.regexp_replace("text", TRIM, "").alias("x"), F.btrim("text", F.lit(SPACES)).alias("y"))
+    assert trimmed.where("not x <=> y").count() == 0 < trimmed.where("x = ''").count()
+
+
+def test_documents_with_broken_characters(spark, lake, tmp_path):
+    documents, lines = put(tmp_path / "a", {}), put(tmp_path / "b", {"1.jsonl": ""})
+    # Made up for the test: a lone byte of a space is no space, within a record it becomes U+FFFD.
+    (tmp_path / "a" / "1.json").write_bytes(b'\xa0[{"url": "a"}]')
+    (tmp_path / "a" / "2.json").write_bytes(b'\xc2\xa0[{"url": "b\xa0"}]')
+    assert [r["url"] for r in imports.import_crawl_files(spark, documents, lines, lake).collect()] == ["b\ufffd"]
+
+
 def test_courses_with_different_headers(spark, lake, tmp_path):
     online = put(tmp_path / "online", {
         "1.csv": 'Title,Organization,Skills,Ratings,Difficulty,Type,course_url\n"A, ""b""\nc", Org ,s1,4.7,,Course,u1\nx\n,Org,s,1,2,3,u2\nT,O,s,,,,',
