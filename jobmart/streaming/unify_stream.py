@@ -22,7 +22,7 @@ from ..plans.ingest import REJECT_TABLE, dedupe_unified, unify_messages
 from ..plans.staging import STAGING_SCHEMA, STAGING_TABLE, Staging
 from ..session import new_run_dir, stored
 from ..sinks.lake import Lake
-from ..sources.feed import read_feed_stream
+from ..sources.feed import parse_messages, read_feed_stream
 from ..sources.tables import table_path
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -46,15 +46,17 @@ def retire_checkpoint(lake: Lake) -> None:
 
 def make_batch_writer(staging: Staging, lake: Lake, level_rule):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Parsing costs the most, so it is kept rather than the messages; only rejected ones are stored with their text.
+        parsed = parse_messages(batch)
+        parsed = parsed.withColumn("value", F.when(F.col("url").isNull(), F.col("value"))).persist()
         try:
-            unified, rejected = unify_messages(batch, level_rule)
+            unified, rejected = unify_messages(parsed, level_rule)
             seen = lake.read_or_empty(REJECT_TABLE, rejected.schema).select("topic", "partition", "offset")
             lake.append(REJECT_TABLE, rejected.join(seen, ["topic", "partition", "offset"], "left_anti"))
             fresh = anti_join_existing(dedupe_unified(unified), staging.job_ids())
             staging.append(fresh.checkpoint(eager=True))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
     return write_batch
 
 

@@ -5,11 +5,11 @@ import json
 
 import pytest
 
-from jobmart.plans.ingest import REJECT_TABLE
+from jobmart.plans.ingest import REJECT_TABLE, unify_messages
 from jobmart.plans.staging import STAGING_SCHEMA, STAGING_TABLE, Staging
 from jobmart.session import new_run_dir
 from jobmart.sinks.lake import Lake
-from jobmart.sources.feed import FEED_SCHEMA
+from jobmart.sources.feed import FEED_SCHEMA, parse_messages
 from jobmart.streaming.unify_stream import live_source_counts, make_batch_writer, start_unify_stream
 
 DAY = dt.datetime(2025, 3, 1)
@@ -55,6 +55,22 @@ def test_a_repeated_batch_adds_nothing(spark, stream):
     assert lake.count(STAGING_TABLE) == 2 and lake.count(REJECT_TABLE) == 1
 
 
+def test_parsed_messages_are_unified_like_raw_ones(spark):
+    odd = (None, "", "null", "[]", '{"url": "a"', "{}", {"url": None, "job_title": "x"}, {"url": ""}, {"url": "a", "tags_skill": "s"}, {"url": "a"})
+    rows = [(topic, 0, i, DAY, v if v is None or isinstance(v, str) else json.dumps(v)) for topic in ("board_a", "board_b", "other", None) for i, v in enumerate(odd)]
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    for raw, parsed in zip(unify_messages(feed, None), unify_messages(parse_messages(feed), None), strict=True):
+        assert sorted(map(repr, raw.collect())) == sorted(map(repr, parsed.collect())) != []
+
+
+def test_rejected_messages_keep_their_text(spark, stream):
+    lake, _, _ = stream
+    texts = ["{}", '{"url": null, "job_title": "x"}', "[1]", '{"url": "a"', ""]
+    make_batch_writer(Staging(lake), lake, None)(messages(spark, {"url": "a"}, *texts), 0)
+    rejected = {r["value"]: r["reason"] for r in lake.read(REJECT_TABLE).collect()}
+    assert rejected == dict(zip(texts, ["missing_url", "missing_url", "not_object", "not_json", "not_json"], strict=True))
+
+
 def test_live_counts_follow_staging(spark, stream):
     lake, send, drain = stream
 
